@@ -1,0 +1,107 @@
+"""Train a class-balanced classifier on standardised features, and score rows with it."""
+
+import math
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from counterweight.functions.numbers import all_finite
+from counterweight.functions.sql import double_literal, quote, quoted
+from counterweight.layout import DEFAULT_SEED, MINORITY, Layout
+from counterweight.operators.balance import imbalance
+from counterweight.operators.metrics import PREDICTION
+from counterweight.operators.scaling import Scaler
+from counterweight.sources import files
+
+DEFAULT_TREES = 100
+DEFAULT_DEPTH = 12
+
+_ROWS_PER_PARTITION = 250_000
+
+
+def random_forest(
+    trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED, max_depth: int = DEFAULT_DEPTH, max_bins: int = 32
+) -> RandomForestClassifier:
+    """Bootstrapped Gini trees that consider the square root of the features at each split (Breiman 2001)."""
+    return RandomForestClassifier(
+        numTrees=trees, seed=seed, maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="sqrt"
+    )
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted MLlib model together with the scaler that its input went through."""
+
+    scaler: Scaler
+    model: ProbabilisticClassificationModel
+
+    @classmethod
+    def train(
+        cls,
+        rows: DataFrame,
+        layout: Layout,
+        scaler: Scaler,
+        estimator: ProbabilisticClassifier | None = None,
+        balanced: bool = True,
+    ) -> Self:
+        """Fit ``estimator``, by default a random forest, to rows with finite features and labels 0 and 1.
+
+        With ``balanced``, both classes get the same total weight. MLlib draws its bootstrap samples by position, so
+        the rows are first laid out by their content: the same rows always give the same model.
+        """
+        sizes = imbalance(rows, layout.label).first()
+        if not sizes.majority_count or not sizes.minority_count:
+            raise ValueError(
+                f"Training needs both classes, but there are {sizes.majority_count} majority "
+                f"and {sizes.minority_count} minority rows."
+            )
+        total = sizes.majority_count + sizes.minority_count
+        weights = [_class_weight(total, n) if balanced else 1.0 for n in (sizes.minority_count, sizes.majority_count)]
+        partitions = max(math.ceil(total / _ROWS_PER_PARTITION), min(math.ceil(total / 5000), 8))
+        scaler = scaler.rounded()
+        label = quote(layout.label)
+        examples = (
+            rows.selectExpr(
+                f"xxhash64({', '.join(quoted(layout.columns))}) AS place",
+                f"CAST({label} AS DOUBLE) AS label",
+                f"IF({label} = {MINORITY}, {', '.join(map(double_literal, weights))}) AS weight",
+                f"{scaler.vector()} AS features",
+            )
+            .repartition(partitions, "place")
+            .sortWithinPartitions("place")
+            .select("label", "weight", array_to_vector(F.col("features")).alias("features"))
+        )
+        return cls(scaler, (estimator or random_forest()).copy().setWeightCol("weight").fit(examples))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the minority class's probability as ``score``, and the ``prediction``. Takes a table or a stream.
+
+        Both are null for a row with a feature that is not finite.
+        """
+        outputs = {"featuresCol": "_features", "probabilityCol": "_probability", "rawPredictionCol": "", "predictionCol": ""}
+        model = self.model.copy({self.model.getParam(name): column for name, column in outputs.items()})
+        scored = model.transform(rows.withColumn("_features", array_to_vector(F.expr(self.scaler.vector()))))
+        probability = F.when(F.expr(all_finite(self.scaler.means)), vector_to_array(F.col("_probability"))[MINORITY])
+        return scored.select(*quoted(rows.columns), probability.alias("score")).selectExpr("*", f"{PREDICTION} AS prediction")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """The scaler is written last, so that it also marks a finished save."""
+        PipelineModel([self.model]).write().overwrite().save(files.child(folder, "model"))
+        self.scaler.save(spark, files.child(folder, "scaler.json"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Raises ``FileNotFoundError`` unless a save to this folder has finished."""
+        scaler = Scaler.load(spark, files.child(folder, "scaler.json"))
+        return cls(scaler, PipelineModel.load(files.child(folder, "model")).stages[0])
+
+
+def _class_weight(total: int, class_size: int) -> float:
+    """total / (2 × class size), cut to so few bits that sums of weights are exact in whatever order tasks finish."""
+    unit = 2.0 ** (total.bit_length() - 48)
+    return round(total / (2 * class_size) / unit) * unit
