@@ -72,8 +72,8 @@ def fraction_text(numerator: str, denominator: str, places: int = 4) -> str:
     A zero denominator gives null.
     """
     unit = 10**places
-    top = f"(CAST({numerator} AS DECIMAL(30, 0)) * {unit})"
-    bottom = f"nullif(CAST({denominator} AS DECIMAL(30, 0)), 0)"
-    floor = f"({top} DIV {bottom})"
-    nearest = f"({floor} + IF(2 * ({top} % {bottom}) + {floor} % 2 > {bottom}, 1, 0))"
-    return f"concat({nearest} DIV {unit}, '.', lpad({nearest} % {unit}, {places}, '0'))"
+    fraction = f"struct(CAST({numerator} AS DECIMAL(30, 0)) * {unit} AS top, CAST({denominator} AS DECIMAL(30, 0)) AS bottom)"
+    floor = "(f.top DIV f.bottom)"
+    nearest = f"IF(f.bottom = 0, NULL, {floor} + IF(2 * (f.top % f.bottom) + {floor} % 2 > f.bottom, 1, 0))"
+    text = f"concat(units DIV {unit}, '.', lpad(units % {unit}, {places}, '0'))"
+    return f"transform(transform(array({fraction}), f -> {nearest}), units -> {text})[0]"

@@ -37,13 +37,15 @@ def column_constraints(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def enforce_constraints(rows: DataFrame, constraints: DataFrame) -> DataFrame:
     """Clip and round each feature as ``column_constraints`` found, and count the row's ``clipped_cells``."""
-    conformed, outside = {}, ["0"]
+    conformed, outside = {}, ["false"]
     for rule in constraints.collect():
         value = numbers.nan_to_null(quote(rule.feature))
         if rule.min_value is not None:
             low, high = double_literal(rule.min_value), double_literal(rule.max_value)
             rounded = value if rule.decimal_places is None else numbers.round_half_even(value, rule.decimal_places)
-            outside.append(f"IF({value} < {low} OR {value} > {high}, 1, 0)")
+            outside.append(f"{value} < {low} OR {value} > {high}")
             value = f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {rounded} END"
         conformed[rule.feature] = F.expr(value)
-    return rows.withColumns({**conformed, "clipped_cells": F.expr(" + ".join(outside))})
+    # The lambda also has Spark compile this wide projection in pieces; as one method it is too long for the JIT.
+    clipped_cells = F.expr(f"size(filter(array({', '.join(outside)}), is_outside -> is_outside))")
+    return rows.withColumns({**conformed, "clipped_cells": clipped_cells})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.numbers import is_finite
-from counterweight.functions.sql import quoted
+from counterweight.functions.sql import quoted, text_literal
 
 
 def shared_columns(requested: Sequence[str], *tables: DataFrame) -> list[str]:
@@ -24,8 +24,10 @@ def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:
 
 def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str], value_type: str = "double") -> DataFrame:
     """One row per cell: the ``keep`` columns, ``feature`` and ``value``. A kept column may also be a feature."""
-    cells = [F.expr(f"CAST({name} AS {value_type}) AS {name}") for name in quoted(features)]
-    return rows.unpivot(quoted(keep), cells, "feature", "value")
+    cells = ", ".join(f"CAST({name} AS {value_type})" for name in quoted(features))
+    names = ", ".join(map(text_literal, features))
+    numbered = rows.selectExpr(*quoted(keep), f"posexplode(array({cells})) AS (_position, value)")
+    return numbered.selectExpr(*quoted(keep), f"array({names})[_position] AS feature", "value")
 
 
 def finite_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from counterweight.operators.lookups import attach
 from counterweight.sources import tables
 from counterweight.sources.batches import BatchTable
 from counterweight.sources.outputs import OutputFolder
-from counterweight.sources.scratch import scratch_folder
+from counterweight.sources.scratch import materialize
 from counterweight.sources.tables import TRANSACTIONS
 
 
@@ -42,20 +42,26 @@ class CleanTable:
         )
         return cls(layout, BatchTable(folder, stored.schema))
 
-    def merge(self, day: datetime.date, arrivals: DataFrame) -> bool:
-        """Merge one day's arrivals, unless that day has been merged before. Return whether it was new."""
+    def merge(self, day: datetime.date, rows: DataFrame) -> bool:
+        """Merge the rows whose column ``day`` is that day, unless it has been merged before. Return whether it was new.
+
+        The batch's record counts the rows inserted, updated, and dropped for a missing cell.
+        """
         batch = day.isoformat()
         if self.versions.is_committed(batch):
             return False
-        fingerprint = F.expr(f"xxhash64({', '.join(quoted(self.layout.data_columns))})")
-        complete = drop_missing(arrivals.select(*quoted(self.layout.columns)), self.layout.data_columns)
-        fresh = complete.withColumns({"first_day": F.lit(day), "last_day": F.lit(day), "fingerprint": fingerprint})
-        written = self.versions.write(batch, self._new_versions(fresh))
-        changes = written.selectExpr("IF(replaces IS NULL, 'inserted', 'updated') AS change", "copies - coalesce(replaces.copies, 0) AS merged")
-        tally = changes.unionByName(arrivals.selectExpr("'arrived' AS change", "0L AS merged")).selectExpr(
-            "count_if(change = 'inserted') AS inserted",
-            "count_if(change = 'updated') AS updated",
-            "count_if(change = 'arrived') - coalesce(sum(merged), 0) AS dropped",
+        arrivals = rows.where(F.col("day") == day)
+        fresh = drop_missing(arrivals, self.layout.data_columns).selectExpr(
+            *quoted(self.layout.columns),
+            "day AS first_day",
+            "day AS last_day",
+            f"xxhash64({', '.join(quoted(self.layout.data_columns))}) AS fingerprint",
+        )
+        changes = self.versions.write(batch, self._new_versions(fresh)).selectExpr(
+            "replaces IS NULL AS is_new", "coalesce(replaces.copies, 0) - copies AS unmerged"
+        )
+        tally = changes.unionByName(arrivals.selectExpr("1L AS unmerged"), allowMissingColumns=True).selectExpr(
+            "count_if(is_new) AS inserted", "count_if(NOT is_new) AS updated", "coalesce(sum(unmerged), 0) AS dropped"
         )
         self.versions.commit(batch, **tally.first().asDict())
         return True
@@ -98,9 +104,7 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str, output_dir: str
     table = CleanTable.open(OutputFolder.for_job(spark, "incremental_clean_merge", output_dir), rows, TRANSACTIONS)
     merged = [record["batch"] for record in table.versions.records()]
     # Laying the new days out by date reads the source once instead of once per day.
-    pending = OutputFolder(spark, scratch_folder(spark)).write_table(
-        "pending", rows.where(~F.col("day").cast("string").isin(merged)), partition_by="day"
-    )
+    pending = materialize(rows.where(~F.col("day").cast("string").isin(merged)), partition_by="day")
     for (day,) in sorted(pending.select("day").distinct().collect()):
-        table.merge(day, pending.where(F.col("day") == day))
+        table.merge(day, pending)
     return table.read()

@@ -1,7 +1,5 @@
 """Prepare training data: split, scale, weigh, oversample and shuffle."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,23 +9,13 @@ from counterweight.operators import balance, cleaning, neighbors, ordering, resh
 from counterweight.operators.scaling import Scaler
 from counterweight.operators.smote import smote
 from counterweight.operators.splitting import DEFAULT_TEST_SHARE
+from counterweight.plans.common import by_origin, usable_transactions
 from counterweight.sources import tables
 from counterweight.sources.outputs import OutputFolder
 from counterweight.sources.scratch import materialize
 from counterweight.sources.tables import FEATURES, LABEL, TRANSACTIONS
 
 
-def usable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that a model can learn from, stored so that their repeats are removed only once."""
-    return materialize(cleaning.usable_rows(tables.transactions(spark, data_dir), TRANSACTIONS))
-
-
-def by_origin(origins: Mapping[str, DataFrame]) -> DataFrame:
-    """Append real and synthetic transactions. Their ids can coincide, so a row's key is ``origin`` and ``row_id``."""
-    ids = {"txn_id": "row_id", "sample_id": "row_id"}
-    return reshape.stack({origin: rows.withColumnsRenamed(ids) for origin, rows in origins.items()}, "origin")
-
-
 def stratified_split(
     spark: SparkSession,
     data_dir: str,
@@ -133,4 +121,4 @@ def augment_train(
     split = splitting.stratified_split(usable_transactions(spark, data_dir), TRANSACTIONS, test_share, seed)
     synthetic = tables.supplied_frauds(spark, data_dir).where(all_finite(FEATURES)).withColumn("subset", F.lit("train"))
     rows = by_origin({"real": split, "synthetic": synthetic}).select("origin", "row_id", "subset", *TRANSACTIONS.data_columns)
-    return Scaler.fit(split.where("subset = 'train'"), FEATURES).transform(rows)
+    return Scaler.fit(split.where("subset = 'train'"), FEATURES).transform(rows, assume_finite=True)

@@ -16,7 +16,7 @@ from counterweight.operators.reshape import stack
 from counterweight.session import run_together
 from counterweight.sources import tables
 from counterweight.sources.outputs import OutputFolder
-from counterweight.sources.scratch import materialize, scratch_folder
+from counterweight.sources.scratch import materialize
 from counterweight.sources.tables import REQUIRED_CSV_COLUMNS
 from counterweight.synthesis.copula import fit_copulas
 from counterweight.synthesis.marginals import fit_marginals
@@ -172,9 +172,7 @@ def rebalance_uploads(
         real = labelled.where(F.col("upload_id").isin([upload.upload_id for upload in wave]))
         drawn = _synthesize(training, [upload for upload in wave if upload.synthetic_rows], effort, seed)
         synthetic = attach(drawn, plan.selectExpr("upload_id", "minority_class AS label"), ["upload_id"])
-        rows = OutputFolder(spark, scratch_folder(spark)).write_table(
-            "rows", stack({"real": real.drop("is_minority"), "synthetic": synthetic}, "origin"), partition_by="upload_id"
-        )
+        rows = materialize(stack({"real": real, "synthetic": synthetic}, "origin"), partition_by="upload_id")
         run_together(spark, [partial(_export, rows, upload, out, seed) for upload in wave])
     summary = plan.select("upload_id", "status", "minority_rows", "other_rows", "synthetic_rows", "balanced_rows")
     return out.write_table("summary", summary)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from counterweight.functions.sql import quoted
 from counterweight.sources import files
 from counterweight.sources.outputs import OutputFolder
 
@@ -25,7 +26,7 @@ class BatchTable:
 
     def write(self, batch: str, rows: DataFrame) -> DataFrame:
         """Write a batch's rows, still invisible to readers, and return them as read back."""
-        return self.folder.write_table(f"rows/batch={batch}", rows.select(*self.schema.names))
+        return self.folder.write_table(f"rows/batch={batch}", rows.selectExpr(*quoted(self.schema.names)))
 
     def commit(self, batch: str, **facts: Any) -> None:
         self.folder.report(f"records/{batch}", {"batch": batch, **facts})

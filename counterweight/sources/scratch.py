@@ -53,17 +53,26 @@ def release_scratch() -> None:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
     This cuts the lineage as a checkpoint does, and later passes still prune columns and push filters down.
+    A ``partition_by`` column moves to the end.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage and, unlike ``materialize``, keep every row in its partition and its place."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during an iterative fit. Lost partitions are recomputed from their lineage."""

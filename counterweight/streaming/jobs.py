@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from counterweight.layout import DEFAULT_SEED, MAJORITY, MINORITY
 from counterweight.operators import balance, cleaning, metadata, metrics, profile, quality, reshape
-from counterweight.operators.classifier import DEFAULT_TREES, Classifier, random_forest
+from counterweight.operators.forest import DEFAULT_TREES, Forest, ForestSettings
 from counterweight.operators.lookups import pin
+from counterweight.plans.common import usable_transactions
 from counterweight.plans.experiments import Holdout
-from counterweight.plans.preparation import usable_transactions
 from counterweight.sources import tables
 from counterweight.sources.outputs import OutputFolder
 from counterweight.sources.tables import DISPUTE_CATEGORIES, FEATURES, LABEL, REQUIRED_COLUMNS, TRANSACTIONS
@@ -106,12 +106,12 @@ def stream_forest_scoring(
     """
     out = OutputFolder.for_job(spark, "stream_forest_scoring", output_dir)
     try:
-        classifier = Classifier.load(spark, out.path("classifier"))
+        forest = Forest.load(spark, out.path("forest"))
     except FileNotFoundError:
         holdout = Holdout.draw(usable_transactions(spark, data_dir), TRANSACTIONS, seed=seed)
         out.write_table("test_rows", holdout.test.selectExpr("txn_id", "true AS is_test"))
-        classifier = holdout.fit(holdout.train, random_forest(trees, seed))
-        classifier.save(spark, out.path("classifier"))
-    scored = classifier.score(_transactions(data_dir, out, batches))
+        forest = holdout.fit(holdout.train, ForestSettings(trees, seed))
+        forest.save(spark, out.path("forest"))
+    scored = forest.score(_transactions(data_dir, out, batches))
     scores = sinks.append({"scores": scored.selectExpr("txn_id", "score IS NOT NULL AS is_scored", "score", "prediction")}, out)
     return scores["scores"].join(out.read_table("test_rows"), "txn_id", "left").fillna({"is_test": False})
