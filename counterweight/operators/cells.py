@@ -17,7 +17,8 @@ from counterweight.functions.sql import quoted
 from counterweight.operators.lookups import attach, pin
 
 # Sixteen bands per doubling of the value. Doubles are evenly spaced inside a band, so splitting converges quickly.
-_BAND = round_to_bits("value", bits=5)
+# A band is named by its hash, which is one-to-one on 64 bits and, unlike a round number, fills hash maps evenly.
+_BAND = f"xxhash64({round_to_bits('value', bits=5)})"
 _EXTENT = ("count(*) AS n", "min(value) AS lo", "max(value) AS hi")
 MOMENTS = ("avg(value) AS mean", "var_pop(value) AS variance")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterweight.functions.numbers import is_finite, nan_to_null
-from counterweight.functions.sql import array_literal, quote, text_literal
+from counterweight.functions.sql import array_literal, quote, quoted
 from counterweight.operators.lookups import attach, pin
 from counterweight.operators.reshape import melt
 
@@ -91,21 +91,21 @@ def estimate_cardinality(rows: DataFrame, columns: Sequence[str], sketch_bits: i
     The sketch is off by about one percent. ``few_values``, whether there are 1 to ``MAX_CODES`` distinct values,
     is exact: columns whose estimate is anywhere near that limit are counted again, value by value.
     """
-
-    def cells(names: Sequence[str]) -> DataFrame:
-        return melt(rows, [], names).where(f"{nan_to_null('value')} IS NOT NULL")
-
-    estimate = F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value + 0D), {sketch_bits})) AS estimate")
-    sketched = cells(columns).groupBy("feature").agg(F.count("*").alias("n"), estimate).collect()
-    sizes = {row.feature: row.n for row in sketched}
-    distinct = {row.feature: row.estimate for row in sketched}
-    if low := [name for name in columns if 0 < distinct.get(name, 0) <= 10 * MAX_CODES]:
-        distinct |= dict(cells(low).groupBy("feature").agg(F.count_distinct("value")).collect())
+    present = [nan_to_null(f"CAST({name} AS DOUBLE)") for name in quoted(columns)]
+    sketches = (f"hll_sketch_agg(IF({x} IS NULL, NULL, xxhash64({x} + 0D)), {sketch_bits})" for x in present)
+    sizes, estimates = rows.selectExpr(
+        f"array({', '.join(f'count({x})' for x in present)}) AS sizes",
+        f"array({', '.join(f'hll_sketch_estimate({sketch})' for sketch in sketches)}) AS estimates",
+    ).first()
+    distinct = dict(zip(columns, estimates, strict=True))
+    if low := [name for name in columns if 0 < distinct[name] <= 10 * MAX_CODES]:
+        cells = melt(rows, [], low).where(f"{nan_to_null('value')} IS NOT NULL")
+        distinct |= dict(cells.groupBy("feature").agg(F.count_distinct("value")).collect())
     facts = {
         "column_name": list(columns),
-        "n": [sizes.get(name, 0) for name in columns],
-        "distinct_estimate": [distinct.get(name, 0) for name in columns],
-        "few_values": [0 < distinct.get(name, 0) <= MAX_CODES for name in columns],
+        "n": sizes,
+        "distinct_estimate": list(distinct.values()),
+        "few_values": [0 < count <= MAX_CODES for count in distinct.values()],
     }
     return rows.sparkSession.createDataFrame(pa.table(facts))
 

@@ -22,12 +22,23 @@ def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"feature": pa.array(features, pa.string())}))
 
 
-def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str], value_type: str = "double") -> DataFrame:
-    """One row per cell: the ``keep`` columns, ``feature`` and ``value``. A kept column may also be a feature."""
+def numbered_cells(rows: DataFrame, keep: Sequence[str], features: Sequence[str], value_type: str = "double") -> DataFrame:
+    """One row per cell: the ``keep`` columns, the position of its ``feature``, and its ``value``.
+
+    Positions are cheaper to group by than names. A kept column may also be a feature.
+    """
     cells = ", ".join(f"CAST({name} AS {value_type})" for name in quoted(features))
-    names = ", ".join(map(text_literal, features))
-    numbered = rows.selectExpr(*quoted(keep), f"posexplode(array({cells})) AS (_position, value)")
-    return numbered.selectExpr(*quoted(keep), f"array({names})[_position] AS feature", "value")
+    return rows.selectExpr(*quoted(keep), f"posexplode(array({cells})) AS (feature, value)")
+
+
+def name_features(numbered: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace the positions in ``feature`` by names."""
+    return numbered.withColumn("feature", F.expr(f"array({', '.join(map(text_literal, features))})[feature]"))
+
+
+def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str], value_type: str = "double") -> DataFrame:
+    """One row per cell: the ``keep`` columns, the name of its ``feature``, and its ``value``."""
+    return name_features(numbered_cells(rows, keep, features, value_type), features)
 
 
 def finite_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from counterweight.layout import MAJORITY, MINORITY, Layout
 from counterweight.operators import balance, cleaning, density, metadata, profile, reshape
 from counterweight.operators.correlation import correlations
 from counterweight.operators.lookups import join_null_safe
-from counterweight.operators.quantiles import QUARTILES, summarize
+from counterweight.operators.quantiles import QUARTILES, quartiles_of_many_groups, summarize_features
 from counterweight.sources import tables
 from counterweight.sources.outputs import OutputFolder
 from counterweight.sources.scratch import materialize
@@ -64,7 +64,8 @@ def approx_describe_by_class(spark: SparkSession, data_dir: str, rank_error: flo
 
     Only counts are shuffled, never values.
     """
-    return summarize(_values_by_class(spark, data_dir, FEATURES), [LABEL, "feature"], rank_error).drop("std_value")
+    rows = tables.labelled_transactions(spark, data_dir, spread=True)
+    return summarize_features(rows, [LABEL], FEATURES, rank_error).drop("std_value")
 
 
 def describe_one_vs_rest(spark: SparkSession, data_dir: str, target: str = "outcome", minority: str = "fraud") -> DataFrame:
@@ -132,7 +133,7 @@ def merchant_imbalance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts = materialize(clean.selectExpr("merchant_id", LABEL, f"{finite_or_null('amount')} AS value"))
     mean_fraud_amount = F.expr(f"avg(IF({LABEL} = {MINORITY}, value, NULL)) AS mean_fraud_amount")
     sizes = balance.imbalance(amounts, LABEL, ["merchant_id"], mean_fraud_amount)
-    quartiles = summarize(amounts.where("value IS NOT NULL").drop(LABEL), ["merchant_id"])
+    quartiles = quartiles_of_many_groups(amounts.where("value IS NOT NULL").drop(LABEL), ["merchant_id"])
     return join_null_safe(sizes, quartiles, ["merchant_id"], "left").selectExpr(
         "merchant_id",
         "majority_count AS non_frauds",

@@ -46,12 +46,14 @@ def test_summaries_are_exact(spark, monkeypatch, groups, limits):
     assert (found["constant"].mean_value, found["constant"].std_value) == (0.1, 0.0)
 
 
-def test_quartiles_of_more_groups_than_can_be_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("operator", [quantiles.summarize, quantiles.quartiles_of_many_groups])
+def test_quartiles_of_one_hot_group_and_more_small_ones_than_can_be_broadcast(spark, monkeypatch, operator):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 500)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 50)
     monkeypatch.setattr(lookups, "MAX_HOT_KEYS", 20)
     rng = np.random.default_rng(3)
     rows = pd.DataFrame({"group": np.maximum(rng.integers(-100, 200, 6000), 0), "value": rng.lognormal(size=6000)})
-    found = quantiles.summarize(spark.createDataFrame(rows), ["group"]).toPandas().sort_values("group")
+    found = operator(spark.createDataFrame(rows), ["group"]).toPandas().sort_values("group")
     expected = rows.groupby("group")["value"].quantile([0.25, 0.5, 0.75]).unstack()
     np.testing.assert_allclose(found[["q1", "q2", "q3"]], expected, rtol=1e-14)
 
