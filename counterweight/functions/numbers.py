@@ -72,7 +72,8 @@ def fraction_text(numerator: str, denominator: str, places: int = 4) -> str:
     A zero denominator gives null.
     """
     unit = 10**places
-    fraction = f"struct(CAST({numerator} AS DECIMAL(30, 0)) * {unit} AS top, CAST({denominator} AS DECIMAL(30, 0)) AS bottom)"
+    top, bottom = (f"CAST({part} AS DECIMAL(30, 0))" for part in (numerator, denominator))
+    fraction = f"struct({top} * {unit} AS top, {bottom} AS bottom)"
     floor = "(f.top DIV f.bottom)"
     nearest = f"IF(f.bottom = 0, NULL, {floor} + IF(2 * (f.top % f.bottom) + {floor} % 2 > f.bottom, 1, 0))"
     text = f"concat(units DIV {unit}, '.', lpad(units % {unit}, {places}, '0'))"

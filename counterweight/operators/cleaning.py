@@ -11,6 +11,8 @@ from counterweight.functions.sql import quote, quoted
 from counterweight.layout import MAJORITY, MINORITY, Layout
 from counterweight.operators.lookups import attach
 
+ABSENT_COLUMN = "Required column '%s' is absent; the columns are: %s"
+
 _FLOATING = ("double", "float")
 
 
@@ -18,7 +20,7 @@ def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Return ``rows``, or raise an error that names the first absent column and those present."""
     for name in required:
         if name not in rows.columns:
-            raise ValueError(f"Required column '{name}' is absent; the columns are: {', '.join(rows.columns)}")
+            raise ValueError(ABSENT_COLUMN % (name, ", ".join(rows.columns)))
     return rows
 
 
@@ -64,6 +66,13 @@ def usable_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     return drop_repeats(labelled.where(all_finite(layout.features)), layout)
 
 
+def one_vs_rest(rows: DataFrame, label: str, minority: int | str, majority: int | str | None = None) -> DataFrame:
+    """Relabel ``minority`` as 1 and the rest as 0. If a ``majority`` is named, rows of any third class are dropped."""
+    value = F.col(quote(label))
+    chosen = rows if majority is None else rows.where(value.isin(minority, majority))
+    return chosen.withColumn(label, F.when(value == minority, MINORITY).otherwise(MAJORITY))
+
+
 def parse_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make the named columns doubles. A cell that holds no number becomes null."""
     types = dict(rows.dtypes)

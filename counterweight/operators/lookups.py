@@ -11,6 +11,7 @@ from counterweight.sources.scratch import materialize
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 10_000
+HOT_KEY_SAMPLE = 0.01
 
 
 def pin(summary: DataFrame) -> DataFrame:
@@ -32,7 +33,9 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     summary = pin(summary)
     if summary.isLocal():
         return join_null_safe(rows, F.broadcast(summary), keys, how)
-    busiest = rows.groupBy(*quoted(keys)).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
+    # The sample only chooses between two joins that give the same rows.
+    glimpse = rows.select(*quoted(keys)).sample(HOT_KEY_SAMPLE, seed=0)
+    busiest = glimpse.groupBy(*quoted(keys)).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
     hot = F.broadcast(materialize(busiest.limit(MAX_HOT_KEYS).drop("_rows")))
     hot_entries = F.broadcast(join_null_safe(summary, hot, keys, "left_semi"))
     hot_rows = join_null_safe(join_null_safe(rows, hot, keys, "left_semi"), hot_entries, keys, how)

@@ -93,7 +93,9 @@ def estimate_cardinality(rows: DataFrame, columns: Sequence[str], sketch_bits: i
     """
     present = [nan_to_null(f"CAST({name} AS DOUBLE)") for name in quoted(columns)]
     sketches = (f"hll_sketch_agg(IF({x} IS NULL, NULL, xxhash64({x} + 0D)), {sketch_bits})" for x in present)
-    sizes, estimates = rows.selectExpr(
+    # One set of sketches per core, not per file, is left to merge.
+    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    sizes, estimates = per_core.selectExpr(
         f"array({', '.join(f'count({x})' for x in present)}) AS sizes",
         f"array({', '.join(f'hll_sketch_estimate({sketch})' for sketch in sketches)}) AS estimates",
     ).first()

@@ -126,7 +126,8 @@ def metrics_long(evaluation: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def best_models(evaluation: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The best group of ``evaluate`` for recall, F1 and ROC area. Ties go to the lowest first key."""
-    figures = metrics_long(evaluation, keys).where("metric IN ('recall', 'f1_score', 'roc_auc')").dropna(subset="metric_value")
+    contested = "metric IN ('recall', 'f1_score', 'roc_auc') AND metric_value IS NOT NULL"
+    figures = metrics_long(evaluation, keys).where(contested)
     winner = f"min_by(struct({', '.join(quoted(keys))}, metric_value), struct(-metric_value, {quote(keys[0])}))"
     return figures.groupBy("metric").agg(F.expr(f"{winner} AS winner")).select("metric", "winner.*")
 
@@ -138,7 +139,9 @@ def head_to_head(challengers: DataFrame, baselines: DataFrame, model: str, item:
     """
     outcome = ("label", f"{PREDICTION} AS prediction")
     own = challengers.selectExpr(quote(item), quote(model), f"struct({', '.join(outcome)}) AS own")
-    other = baselines.selectExpr(quote(item), f"{quote(model)} AS baseline_id", f"struct({', '.join(outcome)}) AS other")
+    other = baselines.selectExpr(
+        quote(item), f"{quote(model)} AS baseline_id", f"struct({', '.join(outcome)}) AS other"
+    )
 
     def recall(side: str) -> str:
         return ratio_or_zero(f"sum({side}.label * {side}.prediction)", f"sum({side}.label)")

@@ -22,7 +22,9 @@ def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"feature": pa.array(features, pa.string())}))
 
 
-def numbered_cells(rows: DataFrame, keep: Sequence[str], features: Sequence[str], value_type: str = "double") -> DataFrame:
+def numbered_cells(
+    rows: DataFrame, keep: Sequence[str], features: Sequence[str], value_type: str = "double"
+) -> DataFrame:
     """One row per cell: the ``keep`` columns, the position of its ``feature``, and its ``value``.
 
     Positions are cheaper to group by than names. A kept column may also be a feature.

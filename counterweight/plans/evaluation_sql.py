@@ -3,11 +3,14 @@
 from counterweight.plans.common_sql import SCORES
 
 CONFUSION_CELLS = """
-    count(*) FILTER (class_label = 0 AND prediction = 0) AS tn, count(*) FILTER (class_label = 0 AND prediction = 1) AS fp,
-    count(*) FILTER (class_label = 1 AND prediction = 0) AS fn, count(*) FILTER (class_label = 1 AND prediction = 1) AS tp"""
+    count(*) FILTER (class_label = 0 AND prediction = 0) AS tn,
+        count(*) FILTER (class_label = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (class_label = 1 AND prediction = 0) AS fn,
+        count(*) FILTER (class_label = 1 AND prediction = 1) AS tp"""
 THRESHOLD_METRICS = """
     (tp + tn) / (tn + fp + fn + tp) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score,
-    coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score"""
+    coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
+        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score"""
 _FIVE_METRICS = "accuracy, precision_score, recall_score, f1_score, roc_auc"
 
 
@@ -47,20 +50,23 @@ SELECT model_id, entry, p AS precision_score, r AS recall_score, f AS f1_score,
 UNION ALL SELECT model_id, 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes GROUP BY 1
 UNION ALL SELECT model_id, 'weighted avg', weighted_avg(p, support), weighted_avg(r, support), weighted_avg(f, support),
     sum(support)::BIGINT FROM classes GROUP BY 1
-UNION ALL SELECT model_id, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT FROM classes GROUP BY 1
+UNION ALL SELECT model_id, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT FROM classes
+    GROUP BY 1
 """
 
 ROC_AUC = f"SELECT model_id, fn + tp AS frauds, tn + fp AS non_frauds, roc_auc FROM {_BY_MODEL}"
 
 ROC_CURVE = f"""
-WITH steps AS (SELECT model_id, score, sum(class_label) AS up, sum(1 - class_label) AS across FROM {SCORES} GROUP BY ALL),
+WITH steps AS (SELECT model_id, score, sum(class_label) AS up, sum(1 - class_label) AS across FROM {SCORES}
+    GROUP BY ALL),
 corners AS (
     SELECT model_id, score, sum(across) OVER down_to / sum(across) OVER whole AS fpr,
         sum(up) OVER down_to / sum(up) OVER whole AS tpr
     FROM steps WINDOW whole AS (PARTITION BY model_id), down_to AS (PARTITION BY model_id ORDER BY score DESC)
     QUALIFY sum(up) OVER whole > 0 AND sum(across) OVER whole > 0
         AND (row_number() OVER down_to = 1 OR lead([up, across]) OVER down_to IS DISTINCT FROM [up, across]))
-SELECT model_id, row_number() OVER (PARTITION BY model_id ORDER BY score DESC) - 1 AS point_no, score AS threshold, fpr, tpr
+SELECT model_id, row_number() OVER (PARTITION BY model_id ORDER BY score DESC) - 1 AS point_no, score AS threshold, fpr,
+    tpr
 FROM (SELECT * FROM corners UNION ALL SELECT DISTINCT model_id, 'inf'::DOUBLE, 0, 0 FROM corners)
 """
 

@@ -90,7 +90,9 @@ class CleanTable:
     def read(self) -> DataFrame:
         """The current version of every row."""
         stored = self.versions.read()
-        replaced = stored.where("replaces IS NOT NULL").selectExpr(f"replaces.id AS {quote(self.layout.id)}", "replaces.copies", "true AS is_replaced")
+        replaced = stored.where("replaces IS NOT NULL").selectExpr(
+            f"replaces.id AS {quote(self.layout.id)}", "replaces.copies", "true AS is_replaced"
+        )
         current = attach(stored, replaced, [self.layout.id, "copies"], "left").where("is_replaced IS NULL")
         return current.select(*quoted(self.layout.columns), "copies", "first_day", "last_day")
 

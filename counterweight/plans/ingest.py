@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 ROW_ID = "row_id"
 CSV_LABEL = "Class"
 # The outside source's columns, by their name in its table, in a CSV file, and once they are numbers.
-_TEXT = Layout(ROW_ID, ("time_text", "v1_text", "v2_text", "v3_text", "v4_text", "v5_text", "amount_text"), "target_text")
+_TEXT = Layout(
+    ROW_ID, ("time_text", "v1_text", "v2_text", "v3_text", "v4_text", "v5_text", "amount_text"), "target_text"
+)
 _CSV = Layout(ROW_ID, ("Time", "V1", "V2", "V3", "V4", "V5", "Amount"), CSV_LABEL)
 _NUMERIC = Layout(ROW_ID, ("time_sec", "v1", "v2", "v3", "v4", "v5", "amount"), LABEL)
 
@@ -46,13 +48,15 @@ def import_source_table(
     default = files.child(shared_folder(spark), f"imported-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
     out = OutputFolder.for_job(spark, "import_source_table", output_dir or default)
     version = files.fingerprint(spark, source)
-    if files.is_complete(spark, out.path("dataset")) and (version is None or out.read_report("source") == {"version": version}):
+    if files.is_complete(spark, out.path("dataset")) and (
+        version is None or out.read_report("source") == {"version": version}
+    ):
         log.info("Reusing the copy in %s", out.path("dataset"))
     else:
         try:
             rows = _rename(_raw_rows(spark, data_dir), _TEXT.features, _CSV.features)
         except (PySparkException, Py4JJavaError) as error:
-            raise FileNotFoundError(f"There is no complete copy in {out.root}, and {source} cannot be read.") from error
+            raise FileNotFoundError(f"{source} cannot be read, and {out.root} has no complete copy of it.") from error
         if CSV_LABEL not in rows.columns:
             target = target or rows.columns[-1]
             rows = cleaning.require_columns(rows, [target]).withColumnRenamed(target, CSV_LABEL)

@@ -53,7 +53,9 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Standardise real and synthetic rows by the real ones, and keep the scaler as ``scaler.json`` for later rows."""
     scaler = Scaler.fit(tables.transactions(spark, data_dir, spread=True), FEATURES)
     scaler.save(spark, OutputFolder.for_job(spark, "standard_scale", output_dir).path("scaler.json"))
-    rows = by_origin({"real": tables.transactions(spark, data_dir), "synthetic": tables.supplied_frauds(spark, data_dir)})
+    rows = by_origin(
+        {"real": tables.transactions(spark, data_dir), "synthetic": tables.supplied_frauds(spark, data_dir)}
+    )
     return scaler.transform(rows.select("origin", "row_id", *FEATURES))
 
 
@@ -82,7 +84,9 @@ def minority_knn(spark: SparkSession, data_dir: str, k: int = neighbors.NEIGHBOR
     return neighbors.nearest_neighbors(frauds, TRANSACTIONS, scaler, k)
 
 
-def approx_minority_knn(spark: SparkSession, data_dir: str, k: int = neighbors.NEIGHBORS, recall: float = 0.95) -> DataFrame:
+def approx_minority_knn(
+    spark: SparkSession, data_dir: str, k: int = neighbors.NEIGHBORS, recall: float = 0.95
+) -> DataFrame:
     """Like ``minority_knn``, searching just widely enough to find the share ``recall`` of the true neighbours."""
     frauds, scaler = _usable_frauds_and_scaler(spark, data_dir)
     return neighbors.approximate_neighbors(frauds, TRANSACTIONS, scaler, k, recall)
@@ -105,7 +109,9 @@ def merge_and_shuffle(
 ) -> DataFrame:
     """Real and supplied synthetic rows in one reproducibly shuffled data set, also exported as CSV in that order."""
     key = ["origin", "row_id"]
-    rows = by_origin({"real": tables.transactions(spark, data_dir), "synthetic": tables.supplied_frauds(spark, data_dir)})
+    rows = by_origin(
+        {"real": tables.transactions(spark, data_dir), "synthetic": tables.supplied_frauds(spark, data_dir)}
+    )
     merged = rows.select(*key, *TRANSACTIONS.data_columns)
     out = OutputFolder.for_job(spark, "merge_and_shuffle", output_dir)
     out.write_csv("balanced_dataset", ordering.shuffle(merged, key, seed).drop(*key))
@@ -117,8 +123,10 @@ def merge_and_shuffle(
 def augment_train(
     spark: SparkSession, data_dir: str, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Leak-free model input: synthetic frauds join the training rows only, and only real training rows set the scale."""
+    """Leak-free model input: synthetic frauds join the training rows only, and real training rows set the scale."""
     split = splitting.stratified_split(usable_transactions(spark, data_dir), TRANSACTIONS, test_share, seed)
     synthetic = tables.supplied_frauds(spark, data_dir).where(all_finite(FEATURES)).withColumn("subset", F.lit("train"))
-    rows = by_origin({"real": split, "synthetic": synthetic}).select("origin", "row_id", "subset", *TRANSACTIONS.data_columns)
+    rows = by_origin({"real": split, "synthetic": synthetic}).select(
+        "origin", "row_id", "subset", *TRANSACTIONS.data_columns
+    )
     return Scaler.fit(split.where("subset = 'train'"), FEATURES).transform(rows, assume_finite=True)

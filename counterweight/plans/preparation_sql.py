@@ -12,7 +12,8 @@ quotas AS (
     SELECT *, n * places // total + (row_number() OVER (ORDER BY n * places % total DESC, class_label)
         <= places - sum(n * places // total) OVER ())::INT AS quota
     FROM labels)
-SELECT subset, coalesce(sum(size), 0)::BIGINT AS n_rows, coalesce(sum(size) FILTER (class_label = 1), 0)::BIGINT AS frauds,
+SELECT subset, coalesce(sum(size), 0)::BIGINT AS n_rows,
+    coalesce(sum(size) FILTER (class_label = 1), 0)::BIGINT AS frauds,
     frauds / nullif(n_rows, 0) AS fraud_rate
 FROM (SELECT *, if(subset = 'test', quota, n - quota) AS size
     FROM (VALUES ('train'), ('test')) AS subsets(subset) LEFT JOIN quotas ON true)
@@ -37,9 +38,11 @@ GROUP BY 1, 2 WINDOW same_set AS (PARTITION BY training_set)
 
 CLASS_BALANCE_BEFORE_AFTER = f"""
 SELECT stage, class_label, n,
-    sum(if(class_label = 0, n, 0)) OVER same_stage / greatest(sum(if(class_label = 1, n, 0)) OVER same_stage, 1) AS ratio
+    sum(if(class_label = 0, n, 0)) OVER same_stage / greatest(sum(if(class_label = 1, n, 0)) OVER same_stage,
+        1) AS ratio
 FROM (SELECT stage, class_label, count(*) AS n
-    FROM (SELECT unnest(['before', 'after']) AS stage, class_label FROM {CLEAN} UNION ALL SELECT 'after', 1 FROM synth_txns)
+    FROM (SELECT unnest(['before', 'after']) AS stage, class_label FROM {CLEAN} UNION ALL SELECT 'after', 1
+        FROM synth_txns)
     GROUP BY ALL)
 WINDOW same_stage AS (PARTITION BY stage)
 """

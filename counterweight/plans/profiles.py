@@ -56,7 +56,9 @@ def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of every data column, for frauds and for non-frauds."""
-    return profile.describe(tables.labelled_transactions(spark, data_dir, spread=True), [LABEL], TRANSACTIONS.data_columns)
+    return profile.describe(
+        tables.labelled_transactions(spark, data_dir, spread=True), [LABEL], TRANSACTIONS.data_columns
+    )
 
 
 def approx_describe_by_class(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
@@ -68,7 +70,9 @@ def approx_describe_by_class(spark: SparkSession, data_dir: str, rank_error: flo
     return summarize_features(rows, [LABEL], FEATURES, rank_error).drop("std_value")
 
 
-def describe_one_vs_rest(spark: SparkSession, data_dir: str, target: str = "outcome", minority: str = "fraud") -> DataFrame:
+def describe_one_vs_rest(
+    spark: SparkSession, data_dir: str, target: str = "outcome", minority: str = "fraud"
+) -> DataFrame:
     """Exact statistics of the disputes whose ``target`` column equals ``minority``, against all other disputes."""
     features = ("prior_disputes", *tables.DISPUTE_NUMBERS)
     disputes = cleaning.require_columns(tables.read_table(spark, data_dir, "disputes"), [target])
@@ -117,8 +121,15 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_majority(spark: SparkSession, data_dir: str, non_frauds: int = PLOTTED_NON_FRAUDS) -> DataFrame:
     """A sample of amounts for plotting: the first non-frauds in source order, and every fraud."""
     amounts = _amounts(spark, data_dir).withColumnRenamed("value", "amount")
-    earliest = amounts.where(F.col(LABEL) == MAJORITY).orderBy("txn_id").limit(non_frauds)
-    return earliest.unionByName(amounts.where(F.col(LABEL) == MINORITY))
+    # One list of candidates per core, not per file, is left to merge.
+    per_core = amounts.where(F.col(LABEL) == MAJORITY).coalesce(spark.sparkContext.defaultParallelism)
+    return per_core.orderBy("txn_id").limit(non_frauds).unionByName(amounts.where(F.col(LABEL) == MINORITY))
+
+
+def capped_amount_box_stats(spark: SparkSession, data_dir: str, non_frauds: int = PLOTTED_NON_FRAUDS) -> DataFrame:
+    """The box plot of the plotting sample, which goes with a chart that draws the points of ``cap_majority``."""
+    sample = materialize(cap_majority(spark, data_dir, non_frauds).withColumnRenamed("amount", "value"))
+    return profile.box_stats(sample, [LABEL])
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

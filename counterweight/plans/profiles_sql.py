@@ -37,6 +37,14 @@ def _histograms(values: str, keys: str, bins: int) -> str:
     FROM (SELECT *, unnest(range({bins}))::INT AS bin_no FROM ranges) LEFT JOIN filled USING ({keys}, bin_no)"""
 
 
+def _boxes(values: str) -> str:
+    return f"""
+    SELECT class_label, count(*) AS n, q1, q2, q3,
+        min(x) FILTER (x >= low_fence) AS whisker_lo, max(x) FILTER (x <= high_fence) AS whisker_hi,
+        count(*) FILTER (x < low_fence) AS low_outliers, count(*) FILTER (x > high_fence) AS high_outliers
+    FROM {fenced(values, "class_label")} GROUP BY ALL"""
+
+
 DATASET_INFO = f"""
 WITH cells AS (SELECT {each("if(isnan(@), NULL, @) AS @", TRANSACTIONS.data_columns)} FROM card_txns)
 SELECT count(*) AS total_samples, 30 AS total_features,
@@ -48,7 +56,8 @@ FROM cells
 """
 
 CLASS_DISTRIBUTION = """
-SELECT class_label, n, 100 * n / sum(n) OVER () AS pct, row_number() OVER (ORDER BY n DESC, class_label)::INT AS size_rank
+SELECT class_label, n, 100 * n / sum(n) OVER () AS pct,
+    row_number() OVER (ORDER BY n DESC, class_label)::INT AS size_rank
 FROM (SELECT class_label, count(*) AS n FROM card_txns WHERE class_label IS NOT NULL GROUP BY ALL)
 """
 
@@ -79,12 +88,7 @@ SELECT class_label, count(*) AS n, avg(x) AS mean_value, stddev_samp(x) AS std_v
 FROM {_AMOUNTS} GROUP BY ALL
 """
 
-AMOUNT_BOX_STATS = f"""
-SELECT class_label, count(*) AS n, q1, q2, q3,
-    min(x) FILTER (x >= low_fence) AS whisker_lo, max(x) FILTER (x <= high_fence) AS whisker_hi,
-    count(*) FILTER (x < low_fence) AS low_outliers, count(*) FILTER (x > high_fence) AS high_outliers
-FROM {fenced(_AMOUNTS, "class_label")} GROUP BY ALL
-"""
+AMOUNT_BOX_STATS = _boxes(_AMOUNTS)
 
 AMOUNT_OUTLIERS = f"""
 SELECT txn_id, class_label, x AS amount, if(x < low_fence, 'low', 'high') AS side,
@@ -97,7 +101,11 @@ SELECT txn_id, class_label, x AS amount FROM {_AMOUNTS}
 QUALIFY class_label = 1 OR row_number() OVER (PARTITION BY class_label ORDER BY txn_id) <= 5000
 """
 
-CORRELATION_MATRIX = f"SELECT col_a, col_b, n, r AS pearson_r FROM {correlations('card_txns', TRANSACTIONS.data_columns)}"
+CAPPED_AMOUNT_BOX_STATS = _boxes(f"(SELECT class_label, amount AS x FROM ({CAP_MAJORITY}))")
+
+CORRELATION_MATRIX = f"""
+SELECT col_a, col_b, n, r AS pearson_r FROM {correlations("card_txns", TRANSACTIONS.data_columns)}
+"""
 
 MERCHANT_IMBALANCE_PROFILE = f"""
 SELECT merchant_id, count(*) FILTER (class_label = 0) AS non_frauds, count(*) FILTER (class_label = 1) AS frauds,

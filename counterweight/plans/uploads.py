@@ -56,7 +56,9 @@ def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None
     counts = (
         uploads.read_lines(_lines(spark, data_dir), headers)
         .groupBy("upload_id")
-        .agg(F.expr("count_if(is_well_formed) AS good_lines"), F.expr("count_if(NOT is_well_formed) AS malformed_lines"))
+        .agg(
+            F.expr("count_if(is_well_formed) AS good_lines"), F.expr("count_if(NOT is_well_formed) AS malformed_lines")
+        )
     )
     verdicts = headers.select("upload_id", "is_valid", "first_absent", "column_names")
     return verdicts.join(counts, "upload_id", "left").fillna(0, ["good_lines", "malformed_lines"])
@@ -94,7 +96,9 @@ def load_clean_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = OutputFolder.for_job(spark, "load_clean_uploads", output_dir)
     out.write_tables(
         {
-            "rejected": lambda: headers.where("NOT is_valid").select("upload_id", "file_name", "first_absent", "message"),
+            "rejected": lambda: headers.where("NOT is_valid").select(
+                "upload_id", "file_name", "first_absent", "message"
+            ),
             "malformed_lines": lambda: lines.where("NOT is_well_formed").select("line_id", "upload_id", "line_text"),
             "column_names": lambda: accepted.select("upload_id", "column_names"),
         }
@@ -186,7 +190,9 @@ def _synthesize(minority: DataFrame, wanted: list[Row], effort: int, seed: int)
     )
     marginals = fit_marginals(training, {upload.upload_id: len(upload.column_names) - 1 for upload in wanted})
     models = fit_copulas(training, marginals, sizes, effort, seed)
-    drawn = draw_rows(minority.sparkSession, models, {upload.upload_id: upload.synthetic_rows for upload in wanted}, seed)
+    drawn = draw_rows(
+        minority.sparkSession, models, {upload.upload_id: upload.synthetic_rows for upload in wanted}, seed
+    )
     return drawn.toDF("upload_id", "line_id", "features")
 
 

@@ -32,7 +32,8 @@ SELECT upload_id, column_pos::INT AS column_pos, column_name,
         WHEN bool_and({each(f"{IS_MISSING} OR {IS_NUMBER}", ["cell"])}) THEN 'double' ELSE 'string' END AS column_type,
     count(cell) AS rows_read, count(cell) FILTER (cell IN {MISSING_MARKS}) AS missing_cells
 FROM (SELECT upload_id, unnest(names) AS column_name, generate_subscripts(names, 1) AS column_pos FROM files)
-LEFT JOIN (SELECT upload_id, unnest(cells) AS cell, generate_subscripts(cells, 1) AS column_pos FROM lines WHERE is_good)
+LEFT JOIN (SELECT upload_id, unnest(cells) AS cell, generate_subscripts(cells, 1) AS column_pos FROM lines
+    WHERE is_good)
     USING (upload_id, column_pos)
 GROUP BY ALL
 """
@@ -61,7 +62,8 @@ sizes AS (
     SELECT upload_id, coalesce(target_column, 'Class') IN names AS has_target, auto_balance, sample_count,
         count(*) FILTER (is_minority) AS minority, count(*) FILTER (NOT is_minority) AS others
     FROM files LEFT JOIN labels USING (upload_id) GROUP BY ALL)
-SELECT upload_id, has_target, if(has_target, minority, NULL) AS minority_rows, if(has_target, others, NULL) AS other_rows,
+SELECT upload_id, has_target, if(has_target, minority, NULL) AS minority_rows,
+    if(has_target, others, NULL) AS other_rows,
     CASE WHEN NOT has_target THEN NULL WHEN minority = 0 THEN 0
         WHEN coalesce(auto_balance, true) THEN greatest(others - minority, 0)
         ELSE coalesce(sample_count, 10000) END AS rows_to_generate

@@ -16,12 +16,16 @@ def write_csv(rows: DataFrame, path: str, quote_all: bool = False) -> str:
     """
     # Columns go by position, because a user's header may repeat a name.
     by_position = rows.toDF(*(f"_c{position}" for position in range(len(rows.columns))))
-    cells = by_position.selectExpr(*(nan_to_null(name) if kind == "double" else name for name, kind in by_position.dtypes))
+    cells = by_position.selectExpr(
+        *(nan_to_null(name) if kind == "double" else name for name, kind in by_position.dtypes)
+    )
     cells.toDF(*rows.columns).write.options(**_DIALECT, quoteAll=quote_all).mode("overwrite").csv(path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
+) -> DataFrame:
     """Read a CSV file or a folder of them. Without a schema every cell is text.
 
     A file whose header disagrees with the schema is an error. Set ``multiline`` if cells hold line breaks; Spark

@@ -36,7 +36,7 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
-    return f"{size_in_bytes(spark, path)} bytes at {file_system.getFileStatus(location).getModificationTime()}"
+    return f"{path}: {size_in_bytes(spark, path)} bytes at {file_system.getFileStatus(location).getModificationTime()}"
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

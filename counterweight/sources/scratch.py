@@ -14,7 +14,7 @@ from counterweight.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders = []
+_own_folders: dict[str, tuple] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,40 +37,44 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that lasts until ``release_scratch`` is called or the program ends."""
-    folder = new_folder(spark, "scratch")
-    _own_folders.append(files.locate(spark, folder))
-    return folder
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write rows to a scratch table, which lasts until ``release_scratch``, and read them back.
+
+    This cuts the lineage as a checkpoint does, and later passes still prune columns and push filters down.
+    A ``partition_by`` column moves to the end.
+    """
+    return _write_scratch(rows, partition_by, new_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that nothing reads after the block."""
+    folder = new_folder(rows.sparkSession, "scratch")
+    try:
+        yield _write_scratch(rows, partition_by, folder)
+    finally:
+        _release(folder)
 
 
 @atexit.register
 def release_scratch() -> None:
-    """Remove the scratch folders that this program has made. DataFrames that read from them stop working."""
-    while _own_folders:
-        file_system, location = _own_folders.pop()
-        with suppress(Py4JError, ConnectionError):
-            file_system.delete(location, True)
+    """Remove the scratch tables that this program has made. DataFrames that read from them stop working."""
+    for folder in list(_own_folders):
+        _release(folder)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write rows to a scratch table and read them back.
-
-    This cuts the lineage as a checkpoint does, and later passes still prune columns and push filters down.
-    A ``partition_by`` column moves to the end.
-    """
+def _write_scratch(rows: DataFrame, partition_by: str | None, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    _own_folders[folder] = files.locate(spark, folder)
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage and, unlike ``materialize``, keep every row in its partition and its place."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+def _release(folder: str) -> None:
+    """At exit the JVM may be gone already, and the folder then stays."""
+    with suppress(KeyError, Py4JError, ConnectionError):
+        file_system, location = _own_folders.pop(folder)
+        file_system.delete(location, True)
 
 
 @contextmanager

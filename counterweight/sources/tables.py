@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     path = table_path(data_dir, name)
     rows = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and len(rows.inputFiles()) < cores / 2 and files.size_in_bytes(spark, path) < cores / 2 * _ROW_GROUP_BYTES:
+    if spread and max(len(rows.inputFiles()), files.size_in_bytes(spark, path) / _ROW_GROUP_BYTES) < cores / 2:
         return rows.repartition(cores, rows.columns[0])
     return rows
 

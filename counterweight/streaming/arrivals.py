@@ -27,7 +27,9 @@ SCHEMAS = {
 _ARRIVAL_TIMES = {"card_txns": "loaded_at", "score_log": "scored_at", "synth_disputes": "delivered_at"}
 
 
-def read_arrivals(data_dir: str, table: str, out: OutputFolder, batches: int = BATCHES, required: Sequence[str] = ()) -> DataFrame:
+def read_arrivals(
+    data_dir: str, table: str, out: OutputFolder, batches: int = BATCHES, required: Sequence[str] = ()
+) -> DataFrame:
     """Stream a table with its declared schema, so that the files present make about ``batches`` micro-batches.
 
     A table that is a folder is read in place, and files that are added to it later arrive on the next run. A table

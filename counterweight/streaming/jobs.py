@@ -26,12 +26,10 @@ def stream_clean_ingest(
     """Append each distinct complete transaction once to the table ``clean``, and incomplete ones to ``quarantine``."""
     out = OutputFolder.for_job(spark, "stream_clean_ingest", output_dir)
     arrivals = _transactions(data_dir, out, batches)
-    streams = {
-        "clean": cleaning.drop_missing(arrivals, TRANSACTIONS.data_columns).select(*TRANSACTIONS.data_columns),
-        "quarantine": arrivals.where(f"{cleaning.count_missing(arrivals, TRANSACTIONS.data_columns)} > 0"),
-    }
+    gaps = cleaning.count_missing(arrivals, TRANSACTIONS.data_columns)
     # The state store compares keys bit by bit; adding zero turns -0 into 0.
-    streams["clean"] = streams["clean"].selectExpr(*(f"{name} + 0D AS {name}" for name in FEATURES), LABEL).distinct()
+    complete = arrivals.where(f"{gaps} = 0").selectExpr(*(f"{name} + 0D AS {name}" for name in FEATURES), LABEL)
+    streams = {"clean": complete.distinct(), "quarantine": arrivals.where(f"{gaps} > 0")}
     return sinks.append(streams, out, sinks.DISK_STATE)["clean"]
 
 
@@ -63,7 +61,9 @@ def stream_feature_stats(
     out = OutputFolder.for_job(spark, "stream_feature_stats", output_dir)
     labelled = _transactions(data_dir, out, batches).where(f"{LABEL} IN ({MAJORITY}, {MINORITY})")
     keys = [LABEL, "feature"]
-    return sinks.upsert(profile.moments(reshape.finite_values(labelled, [LABEL], FEATURES), keys), keys, out, "feature_stats")
+    return sinks.upsert(
+        profile.moments(reshape.finite_values(labelled, [LABEL], FEATURES), keys), keys, out, "feature_stats"
+    )
 
 
 def stream_model_metrics(
@@ -112,6 +112,8 @@ def stream_forest_scoring(
         out.write_table("test_rows", holdout.test.selectExpr("txn_id", "true AS is_test"))
         forest = holdout.fit(holdout.train, ForestSettings(trees, seed))
         forest.save(spark, out.path("forest"))
-    scored = forest.score(_transactions(data_dir, out, batches))
-    scores = sinks.append({"scores": scored.selectExpr("txn_id", "score IS NOT NULL AS is_scored", "score", "prediction")}, out)
-    return scores["scores"].join(out.read_table("test_rows"), "txn_id", "left").fillna({"is_test": False})
+    scored = forest.score(_transactions(data_dir, out, batches), ["txn_id"]).selectExpr(
+        "txn_id", "score IS NOT NULL AS is_scored", "score", "prediction"
+    )
+    scores = sinks.append({"scores": scored}, out)["scores"]
+    return scores.join(out.read_table("test_rows"), "txn_id", "left").fillna({"is_test": False})

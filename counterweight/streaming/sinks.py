@@ -10,18 +10,24 @@ from counterweight.sources.outputs import OutputFolder
 
 # State that grows with the rows belongs on disk, and a batch should upload only what it has changed.
 DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def append(streams: Mapping[str, DataFrame], out: OutputFolder, settings: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+def append(
+    streams: Mapping[str, DataFrame], out: OutputFolder, settings: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
     """Append each stream to the Parquet table of its name, and return those tables."""
     running = []
     try:
         for name, stream in streams.items():
-            running.append(_start(stream.writeStream.format("parquet").option("path", out.path(name)), out, name, settings))
+            running.append(
+                _start(stream.writeStream.format("parquet").option("path", out.path(name)), out, name, settings)
+            )
         for query in running:
             query.awaitTermination()
     finally:
@@ -70,7 +76,9 @@ def _store_batches(
         query.stop()
 
 
-def _start(writer: DataStreamWriter, out: OutputFolder, name: str, settings: Mapping[str, str] | None) -> StreamingQuery:
+def _start(
+    writer: DataStreamWriter, out: OutputFolder, name: str, settings: Mapping[str, str] | None
+) -> StreamingQuery:
     """A query copies the session's settings when it starts, so its own ones need to be set only for that moment."""
     conf = out.spark.conf
     earlier = {key: conf.get(key, None) for key in settings or {}}

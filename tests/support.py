@@ -93,7 +93,8 @@ def finite(values) -> np.ndarray:
 def ks_distance(first, second) -> float:
     first, second = np.sort(finite(first)), np.sort(finite(second))
     points = np.concatenate([first, second])
-    return np.abs(first.searchsorted(points, "right") / len(first) - second.searchsorted(points, "right") / len(second)).max()
+    shares = [values.searchsorted(points, "right") / len(values) for values in (first, second)]
+    return np.abs(shares[0] - shares[1]).max()
 
 
 def pairwise_auc(labels, scores) -> float:
@@ -103,7 +104,8 @@ def pairwise_auc(labels, scores) -> float:
 
 def kernel_density(values: np.ndarray, points: np.ndarray) -> np.ndarray:
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
-    return np.exp(-np.square((points[:, None] - values) / bandwidth) / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    kernels = np.exp(-np.square((points[:, None] - values) / bandwidth) / 2)
+    return kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
 
 
 def held_out_quotas(labels, share_denominator: int = 5) -> dict:
@@ -112,6 +114,7 @@ def held_out_quotas(labels, share_denominator: int = 5) -> dict:
     total = sum(sizes.values())
     places = -(-total // share_denominator)
     quotas = {label: size * places // total for label, size in sizes.items()}
-    for label in sorted(sizes, key=lambda label: (-(sizes[label] * places % total), label))[: places - sum(quotas.values())]:
+    by_remainder = sorted(sizes, key=lambda label: (-(sizes[label] * places % total), label))
+    for label in by_remainder[: places - sum(quotas.values())]:
         quotas[label] += 1
     return quotas

@@ -36,7 +36,8 @@ def assert_faithful(real, made):
 @pytest.mark.parametrize("job", [generation.generate_fraud_samples, generation.generate_adversarial_samples])
 def test_generated_frauds_resemble_real_ones_without_copying_them(spark, data, out, job):
     made, real = job(spark, data, out.root).toPandas().sort_values("sample_no"), usable_frauds(data)
-    assert made["sample_no"].tolist() == list(range(1, 10_001)) and (made[LABEL] == 1).all() and made.notna().all(axis=None)
+    assert made["sample_no"].tolist() == list(range(1, 10_001))
+    assert (made[LABEL] == 1).all() and made.notna().all(axis=None)
     assert_faithful(real, made)
     assert not made.duplicated(FEATURE_NAMES).any() and made.merge(real).empty
     np.testing.assert_array_equal(read_csv_folder(out.read_report("export")["path"]).sort_values("sample_no"), made)
@@ -63,7 +64,9 @@ def test_rebalancing_exports_the_rows_that_it_returns(spark, awkward_data, out,
     assert count or (rows[LABEL] == 0).sum() == (rows[LABEL] == 1).sum()
     cells = [*FEATURE_NAMES, LABEL]
     for name, expected in (("balanced_dataset", rows), ("synthetic_samples", made)):
-        np.testing.assert_array_equal(read_csv_folder(out.path(name)).sort_values(cells), expected.sort_values(cells)[cells])
+        np.testing.assert_array_equal(
+            read_csv_folder(out.path(name)).sort_values(cells), expected.sort_values(cells)[cells]
+        )
     after = out.read_table("class_counts").where("stage = 'after'").select(LABEL, "n")
     assert dict(after.collect()) == rows[LABEL].value_counts().to_dict()
 
@@ -77,13 +80,16 @@ def test_a_fitted_synthesizer_can_be_drawn_from_later(spark, data, out):
 def test_every_epoch_sees_every_fraud(spark, data, out):
     losses = generation.train_adversarial_synthesizer(spark, data, out.root, epochs=60).toPandas().sort_values("epoch")
     assert losses["epoch"].tolist() == list(range(1, 61)) and (losses["rows_seen"] == len(usable_frauds(data))).all()
-    assert np.isfinite(losses).all(axis=None) and losses["generator_loss"][-10:].mean() < losses["generator_loss"][:10].mean()
+    assert np.isfinite(losses).all(axis=None)
+    assert losses["generator_loss"][-10:].mean() < losses["generator_loss"][:10].mean()
 
 
 def test_the_sweep_marks_the_cheapest_adequate_effort(spark, data):
     sweep = generation.training_effort_sweep(spark, data, efforts=(1, 50, 200)).toPandas().sort_values("effort")
     assert sweep["effort"].tolist() == [1, 50, 200] and sweep["overall_score"].is_monotonic_increasing
-    assert sweep.loc[sweep["is_cheapest_adequate"], "effort"].tolist() == [sweep.loc[sweep["meets_target"], "effort"].min()]
+    assert sweep.loc[sweep["is_cheapest_adequate"], "effort"].tolist() == [
+        sweep.loc[sweep["meets_target"], "effort"].min()
+    ]
 
 
 def test_oversampler_scores_follow_from_the_written_rows(spark, data, out):
@@ -104,7 +110,8 @@ def test_the_quality_report_compares_shared_columns_only(spark, small_data, tmp_
         synth_txns=read_arrow(small_data, "synth_txns").drop_columns("v2"),
     )
     assert fidelity.quality_evaluation(spark, narrower, out.root).first().overall_score > 0
-    assert [out.read_table(name).count() for name in ("details", "density_curves", "violins")] == [28 + 378, 10_000, 1000]
+    sizes = [out.read_table(name).count() for name in ("details", "density_curves", "violins")]
+    assert sizes == [28 + 378, 10_000, 1000]
 
 
 def test_comparisons_are_written_even_if_scoring_fails(spark, small_data, out, monkeypatch, caplog):

@@ -21,10 +21,25 @@ def part_files(folder):
 
 def test_a_dirty_csv_file_is_cleaned_in_the_right_order(spark, tmp_path, out):
     # The junk cells are made up for the test.
-    lines = ["0,1.5,10,0", "0,1.5,10,0", "1,,20,0", "2,abc,30,0", "2,xyz,30,0", "3,inf,40,1", "4,2.5,50,1.9", "6,NA,70,1"]
+    lines = [
+        "0,1.5,10,0",
+        "0,1.5,10,0",
+        "1,,20,0",
+        "2,abc,30,0",
+        "2,xyz,30,0",
+        "3,inf,40,1",
+        "4,2.5,50,1.9",
+        "6,NA,70,1",
+    ]
     (tmp_path / "dirty.csv").write_text("\n".join(["Time,risk.score,Amount,Class", *lines]))
     clean = ingest.load_clean_csv(spark, tmp_path / "dirty.csv", out).orderBy("row_id").drop("row_id")
-    assert list(map(tuple, clean.collect())) == [(0, 1.5, 10, 0), (2, 0, 30, 0), (2, 0, 30, 0), (3, float("inf"), 40, 1), (4, 2.5, 50, 1)]
+    assert list(map(tuple, clean.collect())) == [
+        (0, 1.5, 10, 0),
+        (2, 0, 30, 0),
+        (2, 0, 30, 0),
+        (3, float("inf"), 40, 1),
+        (4, 2.5, 50, 1),
+    ]
     assert out.read_report("row_counts") == {"rows_read": 8, "rows_kept": 5}
 
 
@@ -67,7 +82,10 @@ def test_exports_replace_their_own_output_and_nothing_else(spark, small_data, ou
         ingest.split_by_class(spark, small_data, out.root)
     assert len(read_csv_folder(out.read_report("export")["path"])) == read_arrow(small_data, "synth_txns").num_rows
     sizes = out.read_report("class_sizes")
-    assert [out.read_table(name).count() for name in ("majority", "minority")] == [sizes["majority_rows"], sizes["minority_rows"]]
+    assert [out.read_table(name).count() for name in ("majority", "minority")] == [
+        sizes["majority_rows"],
+        sizes["minority_rows"],
+    ]
     assert out.read_report("bystander") == {"kept": True}
 
 
@@ -104,7 +122,8 @@ def test_senders_learn_what_is_wrong_with_their_uploads(spark, small_data, out):
         messages = dict(out.read_table(table).select("upload_id", "message").collect())
         assert sorted(messages) == sorted(verdicts.index[~verdicts["is_valid"]])
         for upload, message in messages.items():
-            assert f"'{verdicts['first_absent'][upload]}'" in message and ", ".join(verdicts["column_names"][upload]) in message
+            assert f"'{verdicts['first_absent'][upload]}'" in message
+            assert ", ".join(verdicts["column_names"][upload]) in message
     assert out.read_table("malformed_lines").count() == verdicts.loc[verdicts["is_valid"], "malformed_lines"].sum()
 
 
@@ -116,9 +135,18 @@ def test_uploads_are_rebalanced_under_their_own_headers_and_settings(spark, tmp_
         4: ("x,y", None, None, True, ["1,1"]),
     }
     names = ("header_line", "target_column", "minority_class", "auto_balance")
-    settings = [{"upload_id": key, "file_name": "f.csv", "sample_count": 7, **dict(zip(names, file[:4], strict=True))} for key, file in files.items()]
-    lines = pd.DataFrame([(key, line) for key, file in files.items() for line in file[4]], columns=["upload_id", "line_text"])
-    data_dir = write_tables(tmp_path / "data", uploads=pa.Table.from_pylist(settings), upload_lines=pa.table(lines.reset_index(names="line_id")))
+    settings = [
+        {"upload_id": key, "file_name": "f.csv", "sample_count": 7, **dict(zip(names, file[:4], strict=True))}
+        for key, file in files.items()
+    ]
+    lines = pd.DataFrame(
+        [(key, line) for key, file in files.items() for line in file[4]], columns=["upload_id", "line_text"]
+    )
+    data_dir = write_tables(
+        tmp_path / "data",
+        uploads=pa.Table.from_pylist(settings),
+        upload_lines=pa.table(lines.reset_index(names="line_id")),
+    )
 
     assert sorted(map(tuple, uploads.rebalance_uploads(spark, data_dir, out.root).collect())) == [
         (1, "rebalanced", 30, 70, 40, 140),

@@ -23,5 +23,6 @@ def test_splitting_hot_keys_from_the_tail_changes_no_row(spark, monkeypatch, how
     broadcast = lookups.attach(rows, summary, ["key"], how).toArrow()
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 5)
     monkeypatch.setattr(lookups, "MAX_HOT_KEYS", 3)
+    monkeypatch.setattr(lookups, "HOT_KEY_SAMPLE", 0.5)
     assert broadcast.num_rows == 2 * (40 + 30 + 24) + (26 if how == "left" else 0)
     assert_same_rows(lookups.attach(rows, summary, ["key"], how).toArrow(), broadcast)

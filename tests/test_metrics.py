@@ -21,7 +21,9 @@ def scores():
         "mostly positive": (1 - labels, 1 - signal),
         "one class": (labels * 0, signal),
     }
-    return pd.concat(pd.DataFrame({"model": name, "label": label, "score": score}) for name, (label, score) in variants.items())
+    return pd.concat(
+        pd.DataFrame({"model": name, "label": label, "score": score}) for name, (label, score) in variants.items()
+    )
 
 
 def exact_curve(rows):

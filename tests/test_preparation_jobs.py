@@ -62,7 +62,9 @@ def test_interpolated_frauds_lie_between_neighbours_and_balance_the_classes(spar
 
 
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, any_data):
-    exact, found = (job(spark, any_data).toPandas() for job in (preparation.minority_knn, preparation.approx_minority_knn))
+    exact, found = (
+        job(spark, any_data).toPandas() for job in (preparation.minority_knn, preparation.approx_minority_knn)
+    )
     assert len(found) == len(exact) and len(found.merge(exact, on=["txn_id", "neighbor_id"])) >= 0.9 * len(exact)
 
 
@@ -90,7 +92,8 @@ def test_cardinalities_are_close_and_few_values_is_exact(spark, any_data):
     assert len(estimates) == 31
     for name, n, estimate, few_values in estimates:
         distinct = rows[name].nunique()
-        assert (n, few_values) == (rows[name].count(), 1 <= distinct <= 10) and abs(estimate - distinct) <= 0.03 * distinct
+        assert (n, few_values) == (rows[name].count(), 1 <= distinct <= 10)
+        assert abs(estimate - distinct) <= 0.03 * distinct
 
 
 def test_screening_densities_are_within_one_percent(spark, any_data):
@@ -121,7 +124,8 @@ def test_mode_fits_report_how_they_ended(spark, awkward_data, out):
     for limit, endings in ((1, {"iteration limit"}), (1000, {"convergence"})):
         fitted = columns.fit_column_modes(spark, awkward_data, out.root, limit).toPandas()
         assert fitted.groupby("feature")["weight"].sum().tolist() == pytest.approx([1] * 30)
-        assert {ending["stopped_by"] for ending in out.read_report("convergence").values() if ending["iterations"]} == endings
+        report = out.read_report("convergence")
+        assert {ending["stopped_by"] for ending in report.values() if ending["iterations"]} == endings
 
 
 def test_every_fraud_value_is_encoded_and_clusters_get_their_own_modes(spark, data):

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from counterweight.operators import kolmogorov, metadata, quality
@@ -13,7 +14,9 @@ def _columns(rng, size, shift):
         "shifted": rng.standard_t(2, size) + shift,
         "tied": np.where(rng.random(size) < 1 / 3, 1.0, np.round(rng.lognormal(shift, 1, size), 1)),
         "squeezed": rng.standard_normal(size) * (1e-6 if shift else 1),
-        "dirty": np.where(rng.random(size) < 0.3, rng.choice([math.nan, math.inf, -math.inf, -0.0, 0.0], size), rng.random(size)),
+        "dirty": np.where(
+            rng.random(size) < 0.3, rng.choice([math.nan, math.inf, -math.inf, -0.0, 0.0], size), rng.random(size)
+        ),
         "absent": np.full(size, math.nan if shift else 1.0),
     }
 
@@ -55,7 +58,8 @@ def test_a_table_scores_one_against_itself(spark):
 
 
 def test_disjoint_categories_score_zero_and_absent_ones_null(spark):
-    real, synthetic = frame(spark, c=["a", "b"], d=["a", "a"]), frame(spark, c=["A", "b "], d=[None, "x"]).replace("x", None)
+    real = frame(spark, c=["a", "b"], d=["a", "a"])
+    synthetic = frame(spark, c=["A", "b "], d=pa.nulls(2, pa.string()))
     scores = sorted(map(tuple, quality.tv_complement(real, synthetic, ["c", "d"]).collect()))
     assert scores == [("c", 2, 2, 0.0), ("d", 2, 0, None)]
 

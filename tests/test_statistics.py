@@ -97,7 +97,9 @@ def test_densities_match_the_sum_of_all_kernels(spark, groups, terms, error):
     assert set(curves["group"]) == chosen.keys() - {"constant", None}
     for name, curve in curves.sort_values("point_no").groupby("group"):
         values, reach = chosen[name], np.ptp(chosen[name]) / 2
-        np.testing.assert_allclose(curve["x"], np.linspace(values.min() - reach, values.max() + reach, 300), atol=reach * 1e-12)
+        np.testing.assert_allclose(
+            curve["x"], np.linspace(values.min() - reach, values.max() + reach, 300), atol=reach * 1e-12
+        )
         expected = kernel_density(values, curve["x"].to_numpy())
         np.testing.assert_allclose(curve["density"], expected, rtol=error, atol=density.NEGLIGIBLE_DENSITY)
 
@@ -111,7 +113,9 @@ def test_correlations_use_each_pairs_own_rows(spark, partitions):
     columns = {
         "base": base,
         "shifted": base + 2.0**40,
-        "noisy": np.where(rng.random(size) < 0.2, rng.choice([math.nan, math.inf], size), base + rng.normal(0, 90, size)),
+        "noisy": np.where(
+            rng.random(size) < 0.2, rng.choice([math.nan, math.inf], size), base + rng.normal(0, 90, size)
+        ),
         "constant": np.full(size, 0.1),
         "half missing": np.where(half, math.nan, -base),
         "constant on the other half": np.where(half, base, 0.3),
@@ -130,5 +134,8 @@ def test_correlations_use_each_pairs_own_rows(spark, partitions):
 def test_correlations_of_more_groups_than_a_task_holds(spark):
     rng = np.random.default_rng(5)
     rows = pd.DataFrame({"group": np.repeat(np.arange(300), 6), "x": rng.random(1800), "y": rng.random(1800)})
-    found = correlations(spark.createDataFrame(rows).repartition(2), ["x", "y"], ["group"]).toPandas().sort_values("group")
-    np.testing.assert_allclose(found["pearson_r"], [part["x"].corr(part["y"]) for _, part in rows.groupby("group")], atol=1e-12)
+    table = spark.createDataFrame(rows).repartition(2)
+    found = correlations(table, ["x", "y"], ["group"]).toPandas().sort_values("group")
+    np.testing.assert_allclose(
+        found["pearson_r"], [part["x"].corr(part["y"]) for _, part in rows.groupby("group")], atol=1e-12
+    )

@@ -60,7 +60,9 @@ def test_incomplete_rows_are_quarantined_and_absent_columns_refused(spark, awkwa
     rows = read_pandas(awkward_data, "card_txns")
     incomplete = rows.loc[rows[[*FEATURE_NAMES, LABEL]].isna().any(axis=1), "txn_id"]
     assert sorted(row.txn_id for row in out.read_table("quarantine").collect()) == sorted(incomplete)
-    narrower = write_tables(tmp_path / "narrower", card_txns=read_arrow(awkward_data, "card_txns").drop_columns("amount"))
+    narrower = write_tables(
+        tmp_path / "narrower", card_txns=read_arrow(awkward_data, "card_txns").drop_columns("amount")
+    )
     with pytest.raises(ValueError, match="'amount' is absent"):
         jobs.stream_clean_ingest(spark, narrower)
 
@@ -73,5 +75,6 @@ def test_the_saved_forest_scores_later_files(spark, data, tmp_path, out, monkeyp
     assert sorted(scores["txn_id"]) == sorted(rows["txn_id"])
     scored = rows.merge(scores)
     assert scored["is_scored"].equals(scored[FEATURE_NAMES].abs().lt(float("inf")).all(axis=1))
-    assert scored["score"].notna().equals(scored["is_scored"]) and scored.groupby(FEATURE_NAMES)["score"].nunique().max() == 1
+    assert scored["score"].notna().equals(scored["is_scored"])
+    assert scored.groupby(FEATURE_NAMES)["score"].nunique().max() == 1
     assert pairwise_auc(*scored.loc[scored["is_test"], [LABEL, "score"]].T.to_numpy()) > 0.8
