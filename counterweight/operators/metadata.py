@@ -11,6 +11,7 @@ from counterweight.functions.numbers import is_finite, nan_to_null
 from counterweight.functions.sql import array_literal, quote, quoted
 from counterweight.operators.lookups import attach, pin
 from counterweight.operators.reshape import melt
+from counterweight.session import slice_count
 
 SEMANTIC_TYPES = ("boolean", "datetime", "categorical", "id", "numerical")
 # A numeric column is a code if it has at most this many values; no column is a code or an id in so few rows.
@@ -93,9 +94,9 @@ def estimate_cardinality(rows: DataFrame, columns: Sequence[str], sketch_bits: i
     """
     present = [nan_to_null(f"CAST({name} AS DOUBLE)") for name in quoted(columns)]
     sketches = (f"hll_sketch_agg(IF({x} IS NULL, NULL, xxhash64({x} + 0D)), {sketch_bits})" for x in present)
-    # One set of sketches per core, not per file, is left to merge.
-    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    sizes, estimates = per_core.selectExpr(
+    # One set of sketches per slice, not per file, is left to merge.
+    sliced = rows.coalesce(slice_count(rows.sparkSession))
+    sizes, estimates = sliced.selectExpr(
         f"array({', '.join(f'count({x})' for x in present)}) AS sizes",
         f"array({', '.join(f'hll_sketch_estimate({sketch})' for sketch in sketches)}) AS estimates",
     ).first()

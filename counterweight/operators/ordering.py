@@ -7,18 +7,14 @@ inside each slice, and add what the earlier slices contribute.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterweight.functions.draws import random_unit
 from counterweight.functions.sql import array_literal, quoted
 from counterweight.layout import DEFAULT_SEED
 from counterweight.operators.lookups import join_null_safe
-
-
-def slice_count(spark: SparkSession) -> int:
-    """As many slices as an evenly balanced shuffle has partitions."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+from counterweight.session import slice_count
 
 
 def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from counterweight.operators import balance, cleaning, density, metadata, profil
 from counterweight.operators.correlation import correlations
 from counterweight.operators.lookups import join_null_safe
 from counterweight.operators.quantiles import QUARTILES, quartiles_of_many_groups, summarize_features
+from counterweight.session import slice_count
 from counterweight.sources import tables
 from counterweight.sources.outputs import OutputFolder
 from counterweight.sources.scratch import materialize
@@ -121,15 +122,9 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_majority(spark: SparkSession, data_dir: str, non_frauds: int = PLOTTED_NON_FRAUDS) -> DataFrame:
     """A sample of amounts for plotting: the first non-frauds in source order, and every fraud."""
     amounts = _amounts(spark, data_dir).withColumnRenamed("value", "amount")
-    # One list of candidates per core, not per file, is left to merge.
-    per_core = amounts.where(F.col(LABEL) == MAJORITY).coalesce(spark.sparkContext.defaultParallelism)
-    return per_core.orderBy("txn_id").limit(non_frauds).unionByName(amounts.where(F.col(LABEL) == MINORITY))
-
-
-def capped_amount_box_stats(spark: SparkSession, data_dir: str, non_frauds: int = PLOTTED_NON_FRAUDS) -> DataFrame:
-    """The box plot of the plotting sample, which goes with a chart that draws the points of ``cap_majority``."""
-    sample = materialize(cap_majority(spark, data_dir, non_frauds).withColumnRenamed("amount", "value"))
-    return profile.box_stats(sample, [LABEL])
+    # One list of candidates per slice, not per file, is left to merge.
+    sliced = amounts.where(F.col(LABEL) == MAJORITY).coalesce(slice_count(spark))
+    return sliced.orderBy("txn_id").limit(non_frauds).unionByName(amounts.where(F.col(LABEL) == MINORITY))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def slice_count(spark: SparkSession) -> int:
+    """How many even slices of the data keep the cluster busy: one per shuffle partition, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions concurrently, so that the short stages of one fill the gaps of another."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

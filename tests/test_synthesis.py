@@ -140,6 +140,7 @@ def test_modes_follow_awkward_columns(spark):
         "popular price": np.where(rng.random(3000) < 0.3, 9.99, rng.lognormal(3, 1, 3000)),
         "uniform far from zero": 1e9 + rng.random(3000),
         "one outlier": np.append(rng.standard_normal(999), 1e12),
+        "near the largest double": rng.standard_normal(500) * 1e300,
         "constant": np.full(200, -3.5),
     }
     names = [name for name, values in columns.items() for _ in values]
