@@ -14,7 +14,7 @@ from counterweight.operators.lookups import attach
 from counterweight.sources import tables
 from counterweight.sources.batches import BatchTable
 from counterweight.sources.outputs import OutputFolder
-from counterweight.sources.scratch import materialize
+from counterweight.sources.scratch import materialized
 from counterweight.sources.tables import TRANSACTIONS
 
 
@@ -69,8 +69,9 @@ class CleanTable:
     def _new_versions(self, fresh: DataFrame) -> DataFrame:
         """Group fresh rows, whose ``copies`` is null, with all stored versions of equal rows."""
         stored = self.versions.read()
-        seen_before = stored.select("fingerprint").join(fresh.select("fingerprint"), "fingerprint", "left_semi")
-        matches = attach(stored, seen_before.distinct(), ["fingerprint"])
+        arrived = fresh.select("fingerprint").distinct()
+        seen_before = stored.select("fingerprint").join(arrived, "fingerprint", "left_semi").distinct()
+        matches = attach(stored, seen_before, ["fingerprint"])
         row_id = quote(self.layout.id)
         current_version = f"struct(min(IF(copies IS NULL, NULL, {row_id})) AS id, max(copies) AS copies)"
         return (
@@ -101,12 +102,13 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str, output_dir: str
     """Merge the transactions into a clean table day by day, oldest first, and return that table.
 
     Run it again with the same ``output_dir`` to resume after a stop, or to merge the days that have arrived since.
+    A day is merged once, so it has to be complete by then.
     """
     rows = tables.transactions(spark, data_dir).select(*TRANSACTIONS.columns, F.to_date("loaded_at").alias("day"))
     table = CleanTable.open(OutputFolder.for_job(spark, "incremental_clean_merge", output_dir), rows, TRANSACTIONS)
     merged = [record["batch"] for record in table.versions.records()]
     # Laying the new days out by date reads the source once instead of once per day.
-    pending = materialize(rows.where(~F.col("day").cast("string").isin(merged)), partition_by="day")
-    for (day,) in sorted(pending.select("day").distinct().collect()):
-        table.merge(day, pending)
+    with materialized(rows.where(~F.col("day").cast("string").isin(merged)), partition_by="day") as pending:
+        for (day,) in sorted(pending.select("day").distinct().collect()):
+            table.merge(day, pending)
     return table.read()

@@ -16,7 +16,7 @@ from counterweight.operators.reshape import stack
 from counterweight.session import run_together
 from counterweight.sources import tables
 from counterweight.sources.outputs import OutputFolder
-from counterweight.sources.scratch import materialize
+from counterweight.sources.scratch import materialize, materialized
 from counterweight.sources.tables import REQUIRED_CSV_COLUMNS
 from counterweight.synthesis.copula import fit_copulas
 from counterweight.synthesis.marginals import fit_marginals
@@ -176,8 +176,8 @@ def rebalance_uploads(
         real = labelled.where(F.col("upload_id").isin([upload.upload_id for upload in wave]))
         drawn = _synthesize(training, [upload for upload in wave if upload.synthetic_rows], effort, seed)
         synthetic = attach(drawn, plan.selectExpr("upload_id", "minority_class AS label"), ["upload_id"])
-        rows = materialize(stack({"real": real, "synthetic": synthetic}, "origin"), partition_by="upload_id")
-        run_together(spark, [partial(_export, rows, upload, out, seed) for upload in wave])
+        with materialized(stack({"real": real, "synthetic": synthetic}, "origin"), partition_by="upload_id") as rows:
+            run_together(spark, [partial(_export, rows, upload, out, seed) for upload in wave])
     summary = plan.select("upload_id", "status", "minority_rows", "other_rows", "synthetic_rows", "balanced_rows")
     return out.write_table("summary", summary)
 
@@ -190,10 +190,8 @@ def _synthesize(minority: DataFrame, wanted: list[Row], effort: int, seed: int)
     )
     marginals = fit_marginals(training, {upload.upload_id: len(upload.column_names) - 1 for upload in wanted})
     models = fit_copulas(training, marginals, sizes, effort, seed)
-    drawn = draw_rows(
-        minority.sparkSession, models, {upload.upload_id: upload.synthetic_rows for upload in wanted}, seed
-    )
-    return drawn.toDF("upload_id", "line_id", "features")
+    counts = {upload.upload_id: upload.synthetic_rows for upload in wanted}
+    return draw_rows(minority.sparkSession, models, counts, seed).toDF("upload_id", "line_id", "features")
 
 
 def _export(rows: DataFrame, upload: Row, out: OutputFolder, seed: int) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from counterweight.functions.numbers import nan_to_null
+from counterweight.sources import files
 
 # RFC 4180: a header, quotes escaped by doubling them, and spaces that belong to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -19,7 +20,8 @@ def write_csv(rows: DataFrame, path: str, quote_all: bool = False) -> str:
     cells = by_position.selectExpr(
         *(nan_to_null(name) if kind == "double" else name for name, kind in by_position.dtypes)
     )
-    cells.toDF(*rows.columns).write.options(**_DIALECT, quoteAll=quote_all).mode("overwrite").csv(path)
+    writer = cells.toDF(*rows.columns).write.options(**_DIALECT, quoteAll=quote_all)
+    writer.mode("overwrite").csv(files.claim(rows.sparkSession, path))
     return path
 
 

@@ -12,7 +12,7 @@ def child(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -44,6 +44,17 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_SUCCESS"))
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Mark a path as an output of this library and return it. Something else that lies there is never replaced."""
+    _, location = locate(spark, path)
+    marker = child(location.getParent().toString() or ".", f".{location.getName()}.output")
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists and is not an earlier output; choose another output folder.")
+        write_json(spark, marker, {"written_by": "counterweight"})
+    return str(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

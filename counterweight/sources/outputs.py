@@ -38,7 +38,7 @@ class OutputFolder:
     def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as read back."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=partition_by)
+        writer.parquet(files.claim(self.spark, self.path(name)), partitionBy=partition_by)
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*rows.columns) if partition_by else stored
 

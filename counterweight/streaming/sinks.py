@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from counterweight.session import slice_count
 from counterweight.sources.batches import BatchTable
 from counterweight.sources.outputs import OutputFolder
 
@@ -25,9 +26,8 @@ def append(
     running = []
     try:
         for name, stream in streams.items():
-            running.append(
-                _start(stream.writeStream.format("parquet").option("path", out.path(name)), out, name, settings)
-            )
+            writer = stream.writeStream.format("parquet").option("path", out.path(name))
+            running.append(_start(writer, out, name, settings))
         for query in running:
             query.awaitTermination()
     finally:
@@ -76,12 +76,19 @@ def _store_batches(
         query.stop()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Each batch opens and commits every state store, so one per core is best unless the cluster can still grow."""
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return slice_count(spark) if can_grow else spark.sparkContext.defaultParallelism
+
+
 def _start(
     writer: DataStreamWriter, out: OutputFolder, name: str, settings: Mapping[str, str] | None
 ) -> StreamingQuery:
     """A query copies the session's settings when it starts, so its own ones need to be set only for that moment."""
     conf = out.spark.conf
-    earlier = {key: conf.get(key, None) for key in settings or {}}
+    settings = {"spark.sql.shuffle.partitions": str(_state_partitions(out.spark)), **(settings or {})}
+    earlier = {key: conf.get(key, None) for key in settings}
     try:
         for key in earlier:
             conf.set(key, settings[key])

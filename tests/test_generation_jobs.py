@@ -123,7 +123,7 @@ def test_comparisons_are_written_even_if_scoring_fails(spark, small_data, out, m
 
 def test_the_overview_profiles_the_clean_rows(spark, awkward_data, out):
     headline = profiles.dataset_overview(spark, awkward_data, out.root).first()
-    tables = {path.name: out.read_table(path.name).toPandas() for path in Path(out.root).iterdir()}
+    tables = {path.name: out.read_table(path.name).toPandas() for path in Path(out.root).glob("[!.]*")}
     assert tables["class_distribution"]["n"].sum() == headline.total_samples
     assert tables["amount_histogram"]["n"].sum() == tables["amount_box_stats"]["n"].sum()
     assert [len(tables[name]) for name in ("feature_histograms", "correlations", "class_statistics")] == [700, 465, 62]
