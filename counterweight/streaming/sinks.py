@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from counterweight.session import slice_count
+from counterweight.session import slice_count, temporary_settings
 from counterweight.sources.batches import BatchTable
 from counterweight.sources.outputs import OutputFolder
 
@@ -86,16 +86,6 @@ def _start(
     writer: DataStreamWriter, out: OutputFolder, name: str, settings: Mapping[str, str] | None
 ) -> StreamingQuery:
     """A query copies the session's settings when it starts, so its own ones need to be set only for that moment."""
-    conf = out.spark.conf
-    settings = {"spark.sql.shuffle.partitions": str(_state_partitions(out.spark)), **(settings or {})}
-    earlier = {key: conf.get(key, None) for key in settings}
-    try:
-        for key in earlier:
-            conf.set(key, settings[key])
+    partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(out.spark))}
+    with temporary_settings(out.spark, {**partitions, **(settings or {})}):
         return writer.option("checkpointLocation", out.path(f"checkpoints/{name}")).trigger(availableNow=True).start()
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)

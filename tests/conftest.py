@@ -1,9 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from counterweight.session import build_session
+from counterweight.session import build_session, temporary_settings
 from counterweight.sources.outputs import OutputFolder
 from counterweight.sources.scratch import release_scratch
 from tests.awkward import write_awkward_copy
@@ -52,7 +53,24 @@ def out(spark, tmp_path) -> OutputFolder:
 @pytest.fixture
 def many_slices(spark):
     """Keep tiny shuffles in many partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture(scope="module")
+def started_jobs(spark, request):
+    """The running jobs of a module's selected tests, by their ``job`` and ``data_set`` parameters.
+
+    On small data a job mostly waits for Spark to plan, so several are run at a time.
+    """
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (test["job"], test["data_set"]): pool.submit(run, test["job"], request.getfixturevalue(test["data_set"]))
+        for test in selected
+    }
+    pool.shutdown(cancel_futures=True)
