@@ -4,6 +4,9 @@ A text's features are the hashes of its words, of adjacent pairs, and of pairs t
 examples into shards of about equal size, whose number follows the amount of text and not the cluster. Each shard is
 learned with per-coordinate rates, the L1 penalty leaves most weights at exactly zero, and Spark averages the others
 over the shards (Mann et al., 2009).
+
+A few words among hundreds make a text toxic. To keep the others from explaining the labels by chance, a feature enters
+training scaled by its log-count ratio (Wang and Manning, 2012). The scale is folded into the final weight.
 """
 
 import math
@@ -16,16 +19,18 @@ from pyspark.sql import functions as F
 
 from counterweight.llm.examples import labelled_texts
 from counterweight.llm.hashing import SortedHashes, hash_windows
-from counterweight.llm.ragged import Ragged, bounds_of, expand
+from counterweight.llm.ragged import Ragged, bounds_of, changes, expand
 from counterweight.llm.tasks import blocks, map_texts, scratch_tables, share
 from counterweight.llm.words import WITHOUT_SIGNS, Words
 
-# Each family of features: its number of words, their distance, and the value of a feature that is present.
-FAMILIES = ((1, 1, 1.0), (2, 1, 0.5), (2, 2, 0.5))
-SHARD_BYTES = 8 << 20
+# Each family of features: its number of words, their distance, and its scale in training.
+FAMILIES = ((1, 1, 1.0), (2, 1, 0.25), (2, 2, 0.25))
+SHARD_BYTES = 12 << 20
+# Log-count ratios are smoothed as if each feature had this many more examples, in the usual proportion.
+PRIOR_EXAMPLES = 6
 
 _BIAS = 3
-_VALUES = np.array([*(value for _, _, value in FAMILIES), 1.0])
+_SCALES = np.array([*(scale for _, _, scale in FAMILIES), 3.0])
 
 
 @dataclass(frozen=True)
@@ -34,9 +39,9 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 0.1
-    l1: float = 1.0
+    l1: float = 4.0
     l2: float = 0.01
-    epochs: int = 8
+    epochs: int = 12
     batch_size: int = 8
 
     def train(self, examples: Ragged, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -76,7 +81,7 @@ class ToxicityModel:
         def score_toxicity(texts: pa.Array) -> pa.Array:
             hashes = text_features(texts)
             active = hashes.where(weights.value[hashes.values] != 0).distinct()
-            return pa.array(_sigmoid(active.holding(weights.value[active.values] * _value(active.values)).sums()))
+            return pa.array(_sigmoid(active.holding(weights.value[active.values]).sums()))
 
         return map_texts(score_toxicity, text, "double")
 
@@ -123,18 +128,25 @@ def text_features(texts: pa.Array) -> Ragged:
 
 
 def _learn_shard(texts: pa.Array, labels: np.ndarray, optimizer: Ftrl) -> pa.Table:
-    """A feature gets a coordinate only if two examples have it."""
-    parts = (text_features(texts[block]).distinct().to_lists() for block in blocks(texts))
-    hashes = Ragged.of_lists(pa.concat_arrays(parts))
-    features, counts = np.unique(hashes.values, return_counts=True)
-    features = features[(counts > 1) | (features == _BIAS)]
-    numbers = SortedHashes(features, np.arange(len(features), dtype=np.int32), -1)[hashes.values]
-    weights = optimizer.train(hashes.holding(numbers).where(numbers >= 0), _value(features), labels)
+    features, examples = _number_features([text_features(texts[block]).distinct() for block in blocks(texts)])
+    holders = np.bincount(examples.values)
+    toxic = np.bincount(examples.values, np.repeat(labels, examples.lengths))
+    usual = (toxic.sum() + 1) / (holders.sum() + 2)
+    own = (toxic + PRIOR_EXAMPLES * usual) / (holders + PRIOR_EXAMPLES)
+    ratios = np.abs(np.log(own / (1 - own) * (1 - usual) / usual))
+    scales = _SCALES[features & 3] * np.where(features == _BIAS, 1, ratios)
+    weights = optimizer.train(examples, scales, labels) * scales
     return pa.table({"feature": features[weights != 0], "weight": weights[weights != 0]})
 
 
-def _value(features: np.ndarray) -> np.ndarray:
-    return _VALUES[features & 3]
+def _number_features(parts: list[Ragged]) -> tuple[np.ndarray, Ragged]:
+    """The bias and the features of more than one example, and each example as positions in that list."""
+    hashes = np.concatenate([part.values for part in parts])
+    hashes.sort()
+    features = np.union1d(hashes[~changes(hashes)], [_BIAS])
+    numbers = SortedHashes(features, np.arange(len(features), dtype=np.int32), -1)
+    numbered = (part.holding(numbers[part.values]) for part in parts)
+    return features, Ragged.of_lists(pa.concat_arrays(part.where(part.values >= 0).to_lists() for part in numbered))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
