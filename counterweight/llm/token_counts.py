@@ -9,7 +9,7 @@ from counterweight.llm.tasks import map_texts, share
 from counterweight.llm.vocabulary import Vocabulary
 
 BLOCK_BYTES = 4 << 20
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 650_000
 MAX_REMEMBERED_WORD_BYTES = 32
 
 
