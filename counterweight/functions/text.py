@@ -1,5 +1,7 @@
 """Expressions over text cells: missing marks, numbers and CSV records."""
 
+from collections.abc import Sequence
+
 from counterweight.functions.sql import text_literal
 
 # Cell texts that stand for "no value".
@@ -12,8 +14,9 @@ _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
 
-def is_missing(cell: str) -> str:
-    return f"({cell} IS NULL OR {cell} IN ({', '.join(map(text_literal, MISSING_MARKS))}))"
+def is_missing(cell: str, marks: Sequence[str] = MISSING_MARKS) -> str:
+    """Whether a cell is null, empty or one of the ``marks``."""
+    return f"({cell} IS NULL OR {cell} IN ({', '.join(map(text_literal, dict.fromkeys(('', *marks))))}))"
 
 
 def is_number(cell: str) -> str:

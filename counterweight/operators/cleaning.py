@@ -24,20 +24,30 @@ def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows
 
 
-def count_missing(rows: DataFrame, columns: Sequence[str]) -> str:
-    """An expression for a row's number of missing cells: null, NaN or, in text, a missing mark."""
+def count_missing(rows: DataFrame, columns: Sequence[str], marks: Sequence[str] = text.MISSING_MARKS) -> str:
+    """An expression for a row's number of missing cells: null, NaN or, in text, one of the ``marks``."""
     types = dict(rows.dtypes)
 
     def is_missing(name: str) -> str:
         if types[name] == "string":
-            return text.is_missing(quote(name))
+            return text.is_missing(quote(name), marks)
         return f"{nan_to_null(quote(name)) if types[name] in _FLOATING else quote(name)} IS NULL"
 
     return "(" + " + ".join(f"CAST({is_missing(name)} AS INT)" for name in columns) + ")"
 
 
-def drop_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.where(f"{count_missing(rows, columns)} = 0")
+def drop_missing(rows: DataFrame, columns: Sequence[str], marks: Sequence[str] = text.MISSING_MARKS) -> DataFrame:
+    return rows.where(f"{count_missing(rows, columns, marks)} = 0")
+
+
+def row_digest(rows: DataFrame, columns: Sequence[str]) -> str:
+    """An expression for 32 bytes that stand for a row's cells, however wide they are. 0 equals -0.
+
+    A floating-point number goes in as its 64-bit hash, which is one-to-one and, unlike its text, alike in every JVM.
+    """
+    types = dict(rows.dtypes)
+    cells = (f"hex(xxhash64({quote(name)} + 0D))" if types[name] in _FLOATING else quote(name) for name in columns)
+    return f"unhex(sha2(to_json(array({', '.join(f'string({cell})' for cell in cells)})), 256))"
 
 
 def unify_missing(rows: DataFrame) -> DataFrame:
@@ -94,13 +104,13 @@ def make_numeric(rows: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def preprocess(rows: DataFrame, layout: Layout) -> DataFrame:
+def preprocess(rows: DataFrame, layout: Layout, marks: Sequence[str] = text.MISSING_MARKS) -> DataFrame:
     """Clean a table of text cells, then make it numeric.
 
     The order matters: a missing cell drops its row while junk becomes 0, and rows that are equal only as numbers
     all stay.
     """
-    return make_numeric(clean(rows, layout), layout)
+    return make_numeric(drop_repeats(drop_missing(rows, layout.data_columns, marks), layout), layout)
 
 
 def audit(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -111,11 +121,12 @@ def audit(rows: DataFrame, layout: Layout) -> DataFrame:
     """
     columns = layout.data_columns
     junk = " + ".join(f"CAST({_is_junk(name)} AS INT)" for name in quoted(columns))
-    counted = rows.selectExpr("*", f"{count_missing(rows, columns)} AS missing_cells", f"{junk} AS junk_cells")
-    repeated = clean(rows, layout, F.count("*").alias("_copies")).where("_copies > 1")
-    originals = repeated.selectExpr(*quoted(columns), f"{quote(layout.id)} AS _original")
+    digested = rows.selectExpr("*", f"{row_digest(rows, columns)} AS _digest")
+    counted = digested.selectExpr("*", f"{count_missing(rows, columns)} AS missing_cells", f"{junk} AS junk_cells")
+    groups = drop_missing(digested, columns).groupBy("_digest")
+    copies = groups.agg(F.min(quote(layout.id)).alias("_original"), F.count("*").alias("_copies"))
     is_duplicate = f"_original < {quote(layout.id)}"
-    return attach(counted, originals, columns, "left").selectExpr(
+    return attach(counted, copies.where("_copies > 1"), ["_digest"], "left").selectExpr(
         *quoted(rows.columns),
         f"CASE WHEN missing_cells > 0 THEN 'missing' WHEN {is_duplicate} THEN 'duplicate' ELSE 'kept' END AS fate",
         f"IF({is_duplicate}, _original, NULL) AS duplicate_of",

@@ -4,43 +4,73 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from counterweight.functions.sql import quote, quoted
-from counterweight.sources.scratch import materialize
+from counterweight.sources.scratch import cached, materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.01
+FILTER_WORDS = 1 << 22
+
+
+def measure(table: DataFrame) -> tuple[int, int]:
+    """The rows of a table and about how many bytes they take, counted on the executors."""
+    row_bytes = " + ".join(_bytes(quote(field.name), field.dataType) for field in table.schema)
+    return tuple(table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
 
 
 def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary now, for repeated use: as a local relation if it proves small, else as a scratch table."""
+    """Compute a summary once, for repeated use: as a local relation if it measures small, else as a scratch table."""
     if summary.isLocal():
         return summary
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-        return summary.sparkSession.createDataFrame(head, summary.schema)
-    return materialize(summary)
+    with cached(summary) as kept:
+        rows, size = measure(kept)
+        if rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES:
+            return summary.sparkSession.createDataFrame(kept.toArrow(), summary.schema)
+        return materialize(kept)
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``summary``, which has a few rows per key at most. Null keys match each other.
 
-    A small summary is broadcast. Of a large one only the entries of the most frequent keys are, so a hot group
-    stays spread out and only the long tail is shuffled.
+    A small summary is broadcast. Of a large one only the entries of the most frequent keys are, as many as fit, so a
+    hot group stays spread out and only the long tail is shuffled.
     """
     summary = pin(summary)
     if summary.isLocal():
         return join_null_safe(rows, F.broadcast(summary), keys, how)
     # The sample only chooses between two joins that give the same rows.
-    glimpse = rows.select(*quoted(keys)).sample(HOT_KEY_SAMPLE, seed=0)
-    busiest = glimpse.groupBy(*quoted(keys)).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
-    hot = F.broadcast(materialize(busiest.limit(MAX_HOT_KEYS).drop("_rows")))
-    hot_entries = F.broadcast(join_null_safe(summary, hot, keys, "left_semi"))
-    hot_rows = join_null_safe(join_null_safe(rows, hot, keys, "left_semi"), hot_entries, keys, how)
-    other_rows = join_null_safe(join_null_safe(rows, hot, keys, "left_anti"), summary, keys, how)
-    return hot_rows.unionByName(other_rows)
+    route = F.xxhash64(*quoted(keys)).alias("_route")
+    glimpse = rows.select(route).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_route").count()
+    hot = glimpse.orderBy(F.desc("count"), "_route").limit(MAX_HOT_KEYS)
+    routed_rows, routed_summary = rows.select("*", route), summary.select("*", route)
+    while True:
+        hot = materialize(hot)
+        hot_entries = materialize(routed_summary.join(F.broadcast(hot), "_route", "left_semi").drop("_route"))
+        if measure(hot_entries)[1] <= MAX_BROADCAST_BYTES:
+            break
+        hot = hot.orderBy(F.desc("count"), "_route").limit(hot.count() // 10)
+    hot_rows, other_rows = (routed_rows.join(F.broadcast(hot), "_route", side) for side in ("left_semi", "left_anti"))
+    joined = join_null_safe(hot_rows, F.broadcast(hot_entries), keys, how)
+    return joined.unionByName(join_null_safe(other_rows, summary, keys, how)).drop("_route")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without a shuffle, into those whose keys may be in ``wanted`` and those whose keys surely are not.
+
+    The test is a Bloom filter of at most ``FILTER_WORDS`` words, which passes about one in twenty other rows at 30
+    million keys, and ever more beyond that.
+    """
+    code = f"xxhash64({', '.join(quoted(keys))})"
+    word = f"shiftright({code}, 18) & {FILTER_WORDS - 1} AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    tested = rows.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,3 +83,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def broadcast_if_fits(table: DataFrame, size_in_bytes: int) -> DataFrame:
     """Broadcast a table of known size if it is small enough, and have it shuffled otherwise."""
     return F.broadcast(table) if size_in_bytes <= MAX_BROADCAST_BYTES else table.hint("merge")
+
+
+def _bytes(value: str, kind: T.DataType) -> str:
+    match kind:
+        case T.StringType() | T.BinaryType():
+            return f"(8L + coalesce(octet_length({value}), 0))"
+        case T.ArrayType():
+            item = _bytes("item", kind.elementType)
+            return f"coalesce(aggregate({value}, 16L, (so_far, item) -> so_far + {item}), 8)"
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _bytes(f"map_entries({value})", T.ArrayType(entry))
+        case T.StructType():
+            return " + ".join(["8L", *(_bytes(f"{value}.{quote(field.name)}", field.dataType) for field in kind)])
+        case _:
+            return "8L"

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from counterweight.operators import lookups
 from tests.support import assert_same_rows, frame
@@ -11,9 +12,21 @@ def test_a_small_summary_becomes_local_and_a_large_one_does_not(spark, monkeypat
     assert not large.isLocal() and large.count() == 11
 
 
-def test_a_summary_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1000)
-    assert not lookups.pin(spark.range(2).selectExpr("repeat('x', 1000)")).isLocal()
+@pytest.mark.parametrize(
+    "cell", ["repeat('x', 1000)", "struct(array(array(repeat('x', 1000))))", "map(1, sequence(1, 99))"]
+)
+def test_a_summary_of_few_but_long_rows_is_neither_collected_nor_broadcast(spark, monkeypatch, cell):
+    summary, broadcast, sizes = spark.range(20).selectExpr("id", f"{cell} AS cell"), F.broadcast, []
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 3000)
+    monkeypatch.setattr(lookups, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(type(summary), "toArrow", None)
+    monkeypatch.setattr(F, "broadcast", lambda table: sizes.append(lookups.measure(table)[1]) or broadcast(table))
+    assert lookups.attach(spark.range(30), summary, ["id"]).count() == 20 and 1000 < max(sizes) <= 3000
+
+
+def test_sifting_loses_no_row_and_passes_few_others(spark):
+    suspects, others = lookups.sift(spark.range(50_000), spark.range(0, 50_000, 10), ["id"])
+    assert others.where("id % 10 = 0").isEmpty() and 50_000 - others.count() == suspects.count() < 5010
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
