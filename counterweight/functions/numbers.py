@@ -5,6 +5,9 @@ from collections.abc import Iterable
 from counterweight.functions.sql import quoted
 
 MAX_DECIMAL_PLACES = 14
+# Beyond this size, numbers are measured in a unit in which the squares of even the largest doubles can be summed.
+HUGE = 1e100
+HUGE_UNIT = 2.0**600
 
 
 def is_finite(x: str) -> str:
@@ -36,6 +39,16 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
+def unit_for(magnitude: str) -> str:
+    """The unit in which numbers up to this size can be squared."""
+    return f"IF({magnitude} < {HUGE}, 1D, {HUGE_UNIT})"
+
+
+def without_overflow(aggregate: str, x: str) -> str:
+    """A mean or a deviation of finite numbers that stays finite however large they are."""
+    return f"IF(max(abs({x})) < {HUGE}, {aggregate}({x}), {aggregate}({x} * {1 / HUGE_UNIT}) * {HUGE_UNIT})"
+
+
 def decimal_places(x: str) -> str:
     """Digits after the point in the shortest decimal form of a finite double, at most ``MAX_DECIMAL_PLACES + 1``.
 

@@ -8,6 +8,7 @@ import pytest
 
 from counterweight.operators import cells, density, lookups, profile, quantiles
 from counterweight.operators.correlation import correlations
+from counterweight.session import temporary_settings
 from tests.support import frame, kernel_density
 
 
@@ -139,3 +140,15 @@ def test_correlations_of_more_groups_than_a_task_holds(spark):
     np.testing.assert_allclose(
         found["pearson_r"], [part["x"].corr(part["y"]) for _, part in rows.groupby("group")], atol=1e-12
     )
+
+
+def test_a_value_whose_square_overflows(spark):
+    x, y, z = [1.0, 2.0, 3.0, 1e200], [0.0, 0.0, 0.0, 5.0], [2.0, 1.0, 0.0, None]
+    rows = frame(spark, key=[0] * 4, value=x, y=y, z=z)
+    for summary in (quantiles.summarize(rows, ["key"]), profile.moments(rows, ["key"])):
+        assert summary.select("mean_value", "std_value").first() == pytest.approx((2.5e199, 5e199))
+    assert {row.density for row in density.density_curves(rows, ["key"], points=5).collect()} == {0.0}
+    for partitions, batch_rows in ((1, 4), (1, 2), (3, 4)):
+        with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+            pairs = correlations(rows.repartition(partitions), ["value", "y", "z"]).collect()
+        assert [row.pearson_r for row in sorted(pairs)] == pytest.approx([1.0, -1.0, None])
