@@ -93,11 +93,11 @@ def approx_minority_knn(
 
 
 def smote_oversample(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, search: str = "exact"
 ) -> DataFrame:
     """The usable transactions plus as many interpolated frauds as balance them, each with where it came from."""
     usable = usable_transactions(spark, data_dir)
-    interpolated = smote(usable, TRANSACTIONS, Scaler.fit(usable, FEATURES), seed=seed)
+    interpolated = smote(usable, TRANSACTIONS, Scaler.fit(usable, FEATURES), seed=seed, search=search)
     balanced = by_origin({"smote": interpolated, "real": usable})
     sizes = {"before": balance.class_sizes(usable, LABEL), "after": balance.class_sizes(balanced, LABEL)}
     OutputFolder.for_job(spark, "smote_oversample", output_dir).report("class_sizes", sizes)
