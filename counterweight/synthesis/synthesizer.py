@@ -24,7 +24,7 @@ DEFAULT_SAMPLE_COUNT = 10_000
 MIN_TRAINING_ROWS = 2
 
 _MODEL_FILE = "model.json"
-_RARE_VALUES = "rare_values"
+_DICTIONARY = "dictionary"
 _SAVED_CLASSES = {
     kind.__name__: kind
     for kind in (TableCodec, ColumnCodec, Marginal, Copula, Mixture, AdversarialModel, Choices, Perceptron)
@@ -35,12 +35,14 @@ _SAVED_CLASSES = {
 class SynthesisSettings:
     """``effort`` is the number of passes over the rows: a limit for the copula, the epochs of the adversarial network.
 
+    ``components`` is the number of Gaussians in the copula; by default it is as many as the rows support, up to eight.
     ``overrides`` maps column names to semantic types that replace the detected ones.
     """
 
     method: str = "copula"
     effort: int = DEFAULT_EFFORT
     seed: int = DEFAULT_SEED
+    components: int | None = None
     overrides: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -48,6 +50,8 @@ class SynthesisSettings:
             raise ValueError(f"Unknown synthesis method '{self.method}'; choose one of: {', '.join(METHODS)}")
         if self.effort < 1:
             raise ValueError(f"The training effort must be at least 1, not {self.effort}.")
+        if self.components is not None and self.components < 1:
+            raise ValueError(f"A copula needs at least 1 component, not {self.components}.")
 
 
 DEFAULT_SYNTHESIS = SynthesisSettings()
@@ -85,20 +89,22 @@ class Synthesizer:
             discrete = [position for position, column in enumerate(codec.modelled) if column.is_discrete]
             models = train_adversarial(training, marginals[0], codec.size, efforts, discrete, settings.seed)
         else:
-            sizes = {0: codec.size}
-            models = {effort: fit_copulas(training, marginals, sizes, effort, settings.seed)[0] for effort in efforts}
+            models = {
+                effort: fit_copulas(training, marginals, {0: codec.size}, effort, settings.seed, settings.components)[0]
+                for effort in efforts
+            }
         return {effort: cls(codec, model) for effort, model in models.items()}
 
     def sample(self, spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
         """``count`` new rows: ``sample_no`` from 1, then the learned columns with their types, ranges and decimals."""
         drawn = draw_rows(spark, {0: self.model} if self.model else {}, {0: count}, seed)
-        return self.codec.decode(drawn.drop("model_id"), seed)
+        return self.codec.decode(drawn.drop("model_id"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as plain JSON, which unlike a pickle is safe to load from a shared folder."""
-        if self.codec.rare_values is not None:
-            OutputFolder(spark, folder).write_table(_RARE_VALUES, self.codec.rare_values)
-        parts = [replace(self.codec, rare_values=None), self.model]
+        if self.codec.dictionary is not None:
+            OutputFolder(spark, folder).write_table(_DICTIONARY, self.codec.dictionary)
+        parts = [replace(self.codec, dictionary=None), self.model]
         files.write_json(spark, files.child(folder, _MODEL_FILE), _to_plain(parts))
 
     @classmethod
@@ -107,8 +113,8 @@ class Synthesizer:
         if saved is None:
             raise FileNotFoundError(f"No saved synthesizer in {folder}")
         codec, model = _from_plain(saved)
-        if any(column.rare_cells for column in codec.columns):
-            codec = replace(codec, rare_values=OutputFolder(spark, folder).read_table(_RARE_VALUES))
+        if any(column.is_discrete for column in codec.columns):
+            codec = replace(codec, dictionary=OutputFolder(spark, folder).read_table(_DICTIONARY))
         return cls(codec, model)
 
 

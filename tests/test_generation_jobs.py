@@ -85,11 +85,10 @@ def test_every_epoch_sees_every_fraud(spark, data, out):
 
 
 def test_the_sweep_marks_the_cheapest_adequate_effort(spark, data):
-    sweep = generation.training_effort_sweep(spark, data, efforts=(1, 50, 200)).toPandas().sort_values("effort")
-    assert sweep["effort"].tolist() == [1, 50, 200] and sweep["overall_score"].is_monotonic_increasing
-    assert sweep.loc[sweep["is_cheapest_adequate"], "effort"].tolist() == [
-        sweep.loc[sweep["meets_target"], "effort"].min()
-    ]
+    sweep = generation.training_effort_sweep(spark, data, efforts=(1, 50, 300)).toPandas().sort_values("effort")
+    assert sweep["effort"].tolist() == [1, 50, 300] and sweep["overall_score"].is_monotonic_increasing
+    adequate = sweep.loc[sweep["overall_score"] >= max(sweep["overall_score"].max() - 0.01, 0.75), "effort"]
+    assert sweep.loc[sweep["is_cheapest_adequate"], "effort"].tolist() == [adequate.min()] != [1]
 
 
 def test_oversampler_scores_follow_from_the_written_rows(spark, data, out):

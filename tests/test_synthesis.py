@@ -5,8 +5,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
-from counterweight.synthesis import codec, modes, passes
+from counterweight.operators import lookups
+from counterweight.synthesis import modes, passes
 from counterweight.synthesis.normal import normal_cdf
 from counterweight.synthesis.perceptron import Perceptron
 from counterweight.synthesis.synthesizer import METHODS, SynthesisSettings, Synthesizer
@@ -72,8 +74,8 @@ def test_the_fit_does_not_depend_on_the_layout_of_the_rows(spark, mixed):
     assert_same_rows(first, second)
 
 
-def test_categories_beyond_the_dictionary_keep_their_shares(spark, out, monkeypatch):
-    monkeypatch.setattr(codec, "MAX_CATEGORIES", 3)
+def test_categories_too_many_to_broadcast_keep_their_shares(spark, out, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 30)
     shops = pd.Series(np.random.default_rng(11).zipf(1.5, 2000) % 40).astype(str)
     Synthesizer.fit(frame(spark, id=np.arange(2000), shop=shops), "id").save(spark, out.root)
     made = Synthesizer.load(spark, out.root).sample(spark, 20_000).toPandas()["shop"]
@@ -81,6 +83,28 @@ def test_categories_beyond_the_dictionary_keep_their_shares(spark, out, monkeypa
     assert (made.value_counts(normalize=True) - shops.value_counts(normalize=True)).abs().sum() / 2 < 0.03
 
 
+def test_thousands_of_categories_keep_their_dependence(spark, many_slices):
+    rows = spark.range(9000).selectExpr("id", "format_string('shop %04d', id % 3000) AS shop", "id % 3000 + 0.5D AS x")
+    made = Synthesizer.fit(rows, "id", SynthesisSettings(components=1)).sample(spark, 20_000).toPandas()
+    shops = made["shop"].str[5:].astype(int)
+    assert shops.nunique() > 2900 and shops.corr(made["x"]) > 0.99 and shops[shops >= 2000].corr(made["x"]) > 0.95
+
+
+def test_the_number_of_components_is_a_setting(spark, mixed):
+    rows = mixed.select("id", "limit", "claim").where("id < 15")
+    fits = (Synthesizer.fit(rows, "id", SynthesisSettings(effort=3, components=count)) for count in (None, 3))
+    assert [len(fit.model.mixture.weights) for fit in fits] == [1, 3]
+
+
+def test_adversarial_training_does_not_depend_on_the_cores(spark, mixed, monkeypatch):
+    losses = []
+    for cores in (2, 1000):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fit = Synthesizer.fit(mixed.select("id", "limit", "claim"), "id", SynthesisSettings("adversarial", effort=5))
+        losses.append(fit.model.losses)
+    np.testing.assert_allclose(*losses, rtol=1e-4)
+
+
 @pytest.mark.parametrize("method", METHODS)
 @pytest.mark.parametrize(("size", "expected"), [(1, 0), (2, 50)])
 def test_two_rows_are_the_least_to_learn_from(spark, method, size, expected):
