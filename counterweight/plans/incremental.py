@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.sql import quote, quoted
 from counterweight.layout import Layout
-from counterweight.operators.cleaning import drop_missing
-from counterweight.operators.lookups import attach
+from counterweight.operators.cleaning import drop_missing, row_digest
+from counterweight.operators.lookups import sift
 from counterweight.sources import tables
 from counterweight.sources.batches import BatchTable
 from counterweight.sources.outputs import OutputFolder
@@ -23,7 +23,8 @@ class CleanTable:
     """A stored table of distinct complete rows, with the ``copies``, ``first_day`` and ``last_day`` of each.
 
     A merge writes only the rows that it inserts or updates; an updated row names the version that it ``replaces``.
-    Matches are found through a narrow ``fingerprint`` column, so the stored rows are never shuffled again.
+    Equal rows are found by their ``digest``, so a merge never reads the data columns of stored rows. Of the other
+    columns it shuffles only the rows that pass a Bloom filter of the batch.
     """
 
     layout: Layout
@@ -37,7 +38,7 @@ class CleanTable:
             "1L AS copies",
             "current_date() AS first_day",
             "current_date() AS last_day",
-            "0L AS fingerprint",
+            "X'00' AS digest",
             f"struct({quote(layout.id)} AS id, 1L AS copies) AS replaces",
         )
         return cls(layout, BatchTable(folder, stored.schema))
@@ -55,7 +56,7 @@ class CleanTable:
             *quoted(self.layout.columns),
             "day AS first_day",
             "day AS last_day",
-            f"xxhash64({', '.join(quoted(self.layout.data_columns))}) AS fingerprint",
+            f"{row_digest(rows, self.layout.data_columns)} AS digest",
         )
         changes = self.versions.write(batch, self._new_versions(fresh)).selectExpr(
             "replaces IS NULL AS is_new", "coalesce(replaces.copies, 0) - copies AS unmerged"
@@ -64,20 +65,21 @@ class CleanTable:
             "count_if(is_new) AS inserted", "count_if(NOT is_new) AS updated", "coalesce(sum(unmerged), 0) AS dropped"
         )
         self.versions.commit(batch, **tally.first().asDict())
+        if self.versions.is_due_for_compaction():
+            self.compact()
         return True
 
     def _new_versions(self, fresh: DataFrame) -> DataFrame:
         """Group fresh rows, whose ``copies`` is null, with all stored versions of equal rows."""
-        stored = self.versions.read()
-        arrived = fresh.select("fingerprint").distinct()
-        seen_before = stored.select("fingerprint").join(arrived, "fingerprint", "left_semi").distinct()
-        matches = attach(stored, seen_before, ["fingerprint"])
         row_id = quote(self.layout.id)
+        stored = self.versions.read().select("digest", row_id, "copies", "first_day", "last_day")
+        matches, _ = sift(stored, fresh, ["digest"])
         current_version = f"struct(min(IF(copies IS NULL, NULL, {row_id})) AS id, max(copies) AS copies)"
         return (
             fresh.unionByName(matches, allowMissingColumns=True)
-            .groupBy("fingerprint", *quoted(self.layout.data_columns))
+            .groupBy("digest")
             .agg(
+                *(F.max(quote(name)).alias(name) for name in self.layout.data_columns),
                 F.expr(f"min({row_id}) AS {row_id}"),
                 F.expr("count_if(copies IS NULL) + coalesce(max(copies), 0) AS copies"),
                 F.expr("min(first_day) AS first_day"),
@@ -89,13 +91,19 @@ class CleanTable:
         )
 
     def read(self) -> DataFrame:
-        """The current version of every row."""
-        stored = self.versions.read()
-        replaced = stored.where("replaces IS NOT NULL").selectExpr(
-            f"replaces.id AS {quote(self.layout.id)}", "replaces.copies", "true AS is_replaced"
-        )
-        current = attach(stored, replaced, [self.layout.id, "copies"], "left").where("is_replaced IS NULL")
-        return current.select(*quoted(self.layout.columns), "copies", "first_day", "last_day")
+        """The current version of every row. Only rows that may have been replaced are shuffled."""
+        return self._current().select(*quoted(self.layout.columns), "copies", "first_day", "last_day")
+
+    def compact(self) -> None:
+        """Rewrite the table without its replaced versions. Merging does this by itself from time to time."""
+        no_version = F.lit(None).cast(self.versions.schema["replaces"].dataType)
+        self.versions.compact(self._current().withColumn("replaces", no_version))
+
+    def _current(self) -> DataFrame:
+        stored, version = self.versions.read(), [self.layout.id, "copies"]
+        replaced = stored.where("replaces IS NOT NULL").select("replaces.*").toDF(*version)
+        suspects, untouched = sift(stored, replaced, version)
+        return untouched.unionByName(suspects.join(replaced, version, "left_anti"))
 
 
 def incremental_clean_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

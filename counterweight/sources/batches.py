@@ -12,13 +12,15 @@ from counterweight.functions.sql import quoted
 from counterweight.sources import files
 from counterweight.sources.outputs import OutputFolder
 
+COMPACT_EVERY = 32
+
 
 @dataclass(frozen=True)
 class BatchTable:
     """Each batch is written to a folder of its own and becomes visible when its record is written.
 
     Readers therefore never see half a batch, and a batch that was cut short is simply written again. Batch names
-    must sort in the order in which they supersede each other.
+    must sort in the order in which they supersede each other. A snapshot stands in for all batches before it.
     """
 
     folder: OutputFolder
@@ -36,14 +38,28 @@ class BatchTable:
 
     def records(self) -> list[dict[str, Any]]:
         """What was recorded about each committed batch, in order."""
-        names = files.list_names(self.folder.spark, self.folder.path("records"))
-        return list(filter(None, (self.folder.read_report(f"records/{name.removesuffix('.json')}") for name in names)))
+        snapshot, recent = self._state()
+        return sorted(snapshot.get("records", []) + recent, key=lambda record: record["batch"])
+
+    def is_due_for_compaction(self) -> bool:
+        return len(self._state()[1]) >= COMPACT_EVERY
+
+    def compact(self, current: DataFrame) -> None:
+        """Store ``current``, the rows that still matter, as a snapshot that readers use in place of all batches so far.
+
+        Like a batch, it appears at once or not at all. The folders that it supersedes are left for readers that are
+        still running, and may be removed when those have ended.
+        """
+        if records := self.records():
+            name = f"{records[-1]['batch']}_{len(self._names('snapshots')):09d}"
+            self.write(name, current)
+            self.folder.report(f"snapshots/{name}", {"batch": name, "records": records})
 
     def read(self) -> DataFrame:
-        """The rows of all committed batches, each with the name of its ``batch``."""
+        """The rows of the last snapshot and of all batches committed since, each with the name of its ``batch``."""
         spark = self.folder.spark
         schema = StructType(list(self.schema.toNullable().fields)).add("batch", "string")
-        batches = [record["batch"] for record in self.records()]
+        batches = self._live_batches()
         if not batches:
             return spark.createDataFrame([], schema).limit(0)
         reader = spark.read.schema(schema).option("basePath", self.folder.path("rows"))
@@ -56,5 +72,19 @@ class BatchTable:
 
     def last_batch(self) -> DataFrame:
         """Read the batches as editions: the rows of the last one only."""
-        last = [record["batch"] for record in self.records()[-1:]]
-        return self.read().where(F.col("batch").isin(last)).drop("batch")
+        return self.read().where(F.col("batch").isin(self._live_batches()[-1:])).drop("batch")
+
+    def _live_batches(self) -> list[str]:
+        snapshot, recent = self._state()
+        return [record["batch"] for record in (snapshot, *recent) if record]
+
+    def _state(self) -> tuple[dict[str, Any], list[dict[str, Any]]]:
+        """The record of the last finished snapshot, if any, and those of the batches that it does not cover."""
+        snapshots = (self.folder.read_report(f"snapshots/{name}") for name in reversed(self._names("snapshots")))
+        snapshot = next(filter(None, snapshots), {})
+        covered = {record["batch"] for record in snapshot.get("records", [])}
+        recent = (self.folder.read_report(f"records/{name}") for name in self._names("records") if name not in covered)
+        return snapshot, list(filter(None, recent))
+
+    def _names(self, kind: str) -> list[str]:
+        return [name.removesuffix(".json") for name in files.list_names(self.folder.spark, self.folder.path(kind))]
