@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from counterweight.operators.neighbors import SEARCHES
 from counterweight.plans import (
     columns,
     evaluation,
@@ -95,11 +96,16 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--features", nargs="+", help="feature columns (default: all other columns)")
     whole.add_argument("--time", help="time column (default: Time)")
     whole.add_argument("--amount", help="amount column (default: Amount)")
+    whole.add_argument("--missing-marks", nargs="*", help="cell texts that mean no value (default: NA, null and so on)")
     whole.add_argument("--count", type=int, help="rows to synthesize (default: as many as balance the classes)")
     whole.add_argument("--method", choices=METHODS, help="generative model (default: copula)")
     whole.add_argument("--effort", type=int, help="training passes or epochs (default: 300)")
+    whole.add_argument("--components", type=int, help="Gaussians in the copula (default: what the rows support, to 8)")
+    whole.add_argument("--search", choices=SEARCHES, help="how SMOTE finds neighbours (default: exact)")
     whole.add_argument("--test-share", type=float, help="share of rows held out (default: 0.2)")
     whole.add_argument("--trees", type=int, help="trees per forest (default: 100)")
+    whole.add_argument("--max-depth", type=int, help="depth of a tree (default: 30, fully grown)")
+    whole.add_argument("--max-bins", type=int, help="split points per feature (default: 32)")
     whole.add_argument("--seed", type=int, help="seed of all random draws (default: 42)")
     return parser
 

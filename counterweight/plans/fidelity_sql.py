@@ -123,6 +123,6 @@ SELECT (SELECT count(*) FROM real_frauds) AS real_rows, * EXCLUDE (grp) FROM {_n
 PRODUCER_QUALITY_RANKING = f"""
 WITH real_frauds AS (SELECT * FROM {USABLE} WHERE class_label = 1)
 SELECT grp AS producer, * EXCLUDE (grp),
-    row_number() OVER (ORDER BY overall_score DESC NULLS LAST, grp)::INT AS quality_rank
+    row_number() OVER (ORDER BY round(overall_score, 10) DESC NULLS LAST, grp)::INT AS quality_rank
 FROM {_numeric_quality("real_frauds", "producer")}
 """

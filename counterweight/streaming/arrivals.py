@@ -10,6 +10,7 @@ from counterweight.sources import files, tables
 from counterweight.sources.outputs import OutputFolder
 
 BATCHES = 3
+MAX_BATCH_BYTES = 64 << 30
 
 SCHEMAS = {
     "card_txns": (
@@ -28,9 +29,16 @@ _ARRIVAL_TIMES = {"card_txns": "loaded_at", "score_log": "scored_at", "synth_dis
 
 
 def read_arrivals(
-    data_dir: str, table: str, out: OutputFolder, batches: int = BATCHES, required: Sequence[str] = ()
+    data_dir: str,
+    table: str,
+    out: OutputFolder,
+    batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """Stream a table with its declared schema, so that the files present make about ``batches`` micro-batches.
+    """Stream a table with its declared schema, in micro-batches of one file or of at most ``max_batch_bytes``.
+
+    Where that allows, the files present make about ``batches`` of them.
 
     A table that is a folder is read in place, and files that are added to it later arrive on the next run. A table
     that is a single file is first cut into files by arrival time, once per ``out``.
@@ -46,5 +54,8 @@ def read_arrivals(
             out.write_table("arrivals", stored.repartitionByRange(parts, _ARRIVAL_TIMES[table], stored.columns[0]))
             out.report("arrivals", {"table": table})
         stored = spark.read.schema(stored.schema).parquet(folder)
-    files_per_batch = max(math.ceil(len(stored.inputFiles()) / batches), 1)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    file_count = max(len(stored.inputFiles()), 1)
+    # Half a file to spare keeps files of slightly different sizes from making one more batch.
+    even_share = files.size_in_bytes(spark, folder) / file_count * (math.ceil(file_count / batches) + 0.5)
+    batch_bytes = max(min(int(even_share), max_batch_bytes), 1)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)

@@ -5,41 +5,54 @@ from pyspark.sql import functions as F
 
 from counterweight.layout import DEFAULT_SEED, MAJORITY, MINORITY
 from counterweight.operators import balance, cleaning, metadata, metrics, profile, quality, reshape
-from counterweight.operators.forest import DEFAULT_TREES, Forest, ForestSettings
+from counterweight.operators.classifiers import Classifier
+from counterweight.operators.forest import DEFAULT_BINS, DEFAULT_TREES, FULL_DEPTH, ForestSettings
 from counterweight.operators.lookups import pin
+from counterweight.operators.splitting import DEFAULT_TEST_SHARE
 from counterweight.plans.common import usable_transactions
 from counterweight.plans.experiments import Holdout
 from counterweight.sources import tables
 from counterweight.sources.outputs import OutputFolder
 from counterweight.sources.tables import DISPUTE_CATEGORIES, FEATURES, LABEL, REQUIRED_COLUMNS, TRANSACTIONS
 from counterweight.streaming import sinks
-from counterweight.streaming.arrivals import BATCHES, read_arrivals
+from counterweight.streaming.arrivals import BATCHES, MAX_BATCH_BYTES, read_arrivals
 
 
-def _transactions(data_dir: str, out: OutputFolder, batches: int) -> DataFrame:
-    return read_arrivals(data_dir, "card_txns", out, batches, REQUIRED_COLUMNS)
+def _transactions(data_dir: str, out: OutputFolder, batches: int, max_batch_bytes: int) -> DataFrame:
+    return read_arrivals(data_dir, "card_txns", out, batches, max_batch_bytes, REQUIRED_COLUMNS)
 
 
 def stream_clean_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each distinct complete transaction once to the table ``clean``, and incomplete ones to ``quarantine``."""
     out = OutputFolder.for_job(spark, "stream_clean_ingest", output_dir)
-    arrivals = _transactions(data_dir, out, batches)
+    arrivals = _transactions(data_dir, out, batches, max_batch_bytes)
     gaps = cleaning.count_missing(arrivals, TRANSACTIONS.data_columns)
-    # The state store compares keys bit by bit; adding zero turns -0 into 0.
+    # Adding zero turns -0 into 0, so that the result does not depend on which of two equal rows came first.
     complete = arrivals.where(f"{gaps} = 0").selectExpr(*(f"{name} + 0D AS {name}" for name in FEATURES), LABEL)
-    streams = {"clean": complete.distinct(), "quarantine": arrivals.where(f"{gaps} > 0")}
-    return sinks.append(streams, out, sinks.DISK_STATE)["clean"]
+    keyed = complete.selectExpr("*", f"{cleaning.row_digest(complete, complete.columns)} AS digest")
+    streams = {"clean": keyed.dropDuplicates(["digest"]).drop("digest"), "quarantine": arrivals.where(f"{gaps} > 0")}
+    state = sinks.row_state(spark, tables.table_path(data_dir, "card_txns"), state_partitions)
+    return sinks.append(streams, out, state)["clean"]
 
 
 def stream_class_balance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The class balance of every hour. A transaction counts in the hour in which it happened, however late it comes."""
     out = OutputFolder.for_job(spark, "stream_class_balance", output_dir)
     hours = (
-        _transactions(data_dir, out, batches)
+        _transactions(data_dir, out, batches, max_batch_bytes)
         .where(f"{LABEL} IN ({MAJORITY}, {MINORITY}) AND time_sec >= 0 AND time_sec < 1e12")
         .withColumn("hour_no", F.expr("floor(time_sec / 3600)"))
     )
@@ -55,11 +68,15 @@ def stream_class_balance(
 
 
 def stream_feature_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The running count, mean, deviation and range of every feature per class, published after each batch."""
     out = OutputFolder.for_job(spark, "stream_feature_stats", output_dir)
-    labelled = _transactions(data_dir, out, batches).where(f"{LABEL} IN ({MAJORITY}, {MINORITY})")
+    labelled = _transactions(data_dir, out, batches, max_batch_bytes).where(f"{LABEL} IN ({MAJORITY}, {MINORITY})")
     keys = [LABEL, "feature"]
     return sinks.upsert(
         profile.moments(reshape.finite_values(labelled, [LABEL], FEATURES), keys), keys, out, "feature_stats"
@@ -67,23 +84,34 @@ def stream_feature_stats(
 
 
 def stream_model_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Each model's daily confusion counts and metrics. A redelivered score is ignored, however late it comes."""
     out = OutputFolder.for_job(spark, "stream_model_metrics", output_dir)
-    scores = tables.valid_scores(read_arrivals(data_dir, "score_log", out, batches), "to_date(scored_at) AS score_day")
+    arrivals = read_arrivals(data_dir, "score_log", out, batches, max_batch_bytes)
+    scores = tables.valid_scores(arrivals, "to_date(scored_at) AS score_day")
     keys = ["model_id", "score_day"]
     daily = metrics.with_threshold_metrics(metrics.confusion_counts(scores, keys))
-    return sinks.upsert(daily, keys, out, "daily_metrics", sinks.DISK_STATE)
+    state = sinks.row_state(spark, tables.table_path(data_dir, "score_log"), state_partitions)
+    return sinks.upsert(daily, keys, out, "daily_metrics", state)
 
 
 def stream_sample_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """How well each producer's categorical columns match the real fraud disputes so far, published after each batch."""
     out = OutputFolder.for_job(spark, "stream_sample_quality", output_dir)
     real_counts = pin(metadata.category_counts(tables.fraud_disputes(spark, data_dir), DISPUTE_CATEGORIES))
-    delivered = read_arrivals(data_dir, "synth_disputes", out, batches)
+    delivered = read_arrivals(data_dir, "synth_disputes", out, batches, max_batch_bytes)
 
     def score(counts: DataFrame) -> DataFrame:
         return quality.share_overlap(real_counts, counts, ["producer"]).where("n_synthetic > 0").drop("n_real")
@@ -96,8 +124,12 @@ def stream_forest_scoring(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
     trees: int = DEFAULT_TREES,
     seed: int = DEFAULT_SEED,
+    max_depth: int = FULL_DEPTH,
+    max_bins: int = DEFAULT_BINS,
+    test_share: float = DEFAULT_TEST_SHARE,
 ) -> DataFrame:
     """Append a fraud probability for each arriving transaction to the table ``scores``.
 
@@ -106,13 +138,13 @@ def stream_forest_scoring(
     """
     out = OutputFolder.for_job(spark, "stream_forest_scoring", output_dir)
     try:
-        forest = Forest.load(spark, out.path("forest"))
+        forest = Classifier.load(spark, out.path("forest"))
     except FileNotFoundError:
-        holdout = Holdout.draw(usable_transactions(spark, data_dir), TRANSACTIONS, seed=seed)
+        holdout = Holdout.draw(usable_transactions(spark, data_dir), TRANSACTIONS, test_share, seed)
         out.write_table("test_rows", holdout.test.selectExpr("txn_id", "true AS is_test"))
-        forest = holdout.fit(holdout.train, ForestSettings(trees, seed))
+        forest = holdout.fit(holdout.train, ForestSettings(trees, seed, max_depth, max_bins).estimator())
         forest.save(spark, out.path("forest"))
-    scored = forest.score(_transactions(data_dir, out, batches), ["txn_id"]).selectExpr(
+    scored = forest.score(_transactions(data_dir, out, batches, max_batch_bytes), ["txn_id"]).selectExpr(
         "txn_id", "score IS NOT NULL AS is_scored", "score", "prediction"
     )
     scores = sinks.append({"scores": scored}, out)["scores"]

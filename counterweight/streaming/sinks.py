@@ -1,11 +1,13 @@
 """Run streams into stored tables, exactly once."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from counterweight.session import slice_count, temporary_settings
+from counterweight.sources import files
 from counterweight.sources.batches import BatchTable
 from counterweight.sources.outputs import OutputFolder
 
@@ -17,6 +19,17 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+INPUT_BYTES_PER_STATE_PARTITION = 4 << 30
+
+
+def row_state(spark: SparkSession, source: str, partitions: int | None) -> dict[str, str]:
+    """The settings of a stream that remembers every row of ``source``.
+
+    The number of state ``partitions`` is fixed by a stream's first run, so name it if the source will grow much. By
+    default it follows the source's present size, with at least one per core.
+    """
+    for_size = math.ceil(files.size_in_bytes(spark, source) / INPUT_BYTES_PER_STATE_PARTITION)
+    return DISK_STATE | {"spark.sql.shuffle.partitions": str(partitions or max(for_size, _state_partitions(spark)))}
 
 
 def append(
@@ -41,25 +54,22 @@ def upsert(
 ) -> DataFrame:
     """After each batch, store the groups of a streaming aggregate that have changed. Return the table."""
     table = BatchTable(out.subfolder(name), aggregate.schema)
-    _store_batches(aggregate.writeStream.outputMode("update"), table, lambda rows: rows, out, name, settings)
+    store = _batch_writer(table, lambda rows: rows, lambda: table.latest(keys))
+    _run(aggregate.writeStream.outputMode("update").foreachBatch(store), out, name, settings)
     return table.latest(keys)
 
 
 def publish(aggregate: DataFrame, derive: Callable[[DataFrame], DataFrame], out: OutputFolder, name: str) -> DataFrame:
     """After each batch, store what ``derive`` makes of the whole streaming aggregate. Return the last edition."""
     table = BatchTable(out.subfolder(name), derive(out.spark.createDataFrame([], aggregate.schema).limit(0)).schema)
-    _store_batches(aggregate.writeStream.outputMode("complete"), table, derive, out, name, None)
+    store = _batch_writer(table, derive, table.last_batch)
+    _run(aggregate.writeStream.outputMode("complete").foreachBatch(store), out, name, None)
     return table.last_batch()
 
 
-def _store_batches(
-    writer: DataStreamWriter,
-    table: BatchTable,
-    derive: Callable[[DataFrame], DataFrame],
-    out: OutputFolder,
-    name: str,
-    settings: Mapping[str, str] | None,
-) -> None:
+def _batch_writer(
+    table: BatchTable, derive: Callable[[DataFrame], DataFrame], current: Callable[[], DataFrame]
+) -> Callable[[DataFrame, int], None]:
     def store(rows: DataFrame, batch_id: int) -> None:
         batch = f"{batch_id:012d}"
         if table.is_committed(batch):
@@ -68,8 +78,14 @@ def _store_batches(
         else:
             table.write(batch, derive(rows))
             table.commit(batch)
+        if table.is_due_for_compaction():
+            table.compact(current())
+
+    return store
+
 
-    query = _start(writer.foreachBatch(store), out, name, settings)
+def _run(writer: DataStreamWriter, out: OutputFolder, name: str, settings: Mapping[str, str] | None) -> None:
+    query = _start(writer, out, name, settings)
     try:
         query.awaitTermination()
     finally:

@@ -1,10 +1,13 @@
 """Stopping, resuming and late files change nothing in what the streams end with."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from counterweight.operators.forest import Forest
+from counterweight.operators.classifiers import Classifier
+from counterweight.sources import batches
 from counterweight.sources.batches import BatchTable
 from counterweight.sources.tables import LABEL
 from counterweight.streaming import jobs, jobs_sql, sinks
@@ -31,7 +34,8 @@ def deliveries(source, table, folder):
         ("stream_sample_quality", "synth_disputes"),
     ],
 )
-def test_files_that_arrive_after_a_stop_are_added_once(spark, awkward_data, tmp_path, out, name, table):
+def test_files_that_arrive_after_a_stop_are_added_once(spark, awkward_data, tmp_path, out, monkeypatch, name, table):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 3)
     for data_dir in deliveries(awkward_data, table, tmp_path / "data"):
         result = getattr(jobs, name)(spark, data_dir, out.root).toArrow()
         assert_same_rows(result, run_sql(data_dir, getattr(jobs_sql, name.upper())))
@@ -55,6 +59,15 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(spark, awkward_data, o
     assert_same_rows(resumed.toArrow(), run_sql(awkward_data, jobs_sql.STREAM_CLASS_BALANCE))
 
 
+def test_batches_are_bounded_in_bytes_and_the_state_holds_only_digests(spark, awkward_data, tmp_path, out):
+    *_, data_dir = deliveries(awkward_data, "card_txns", tmp_path / "data")
+    jobs.stream_clean_ingest(spark, data_dir, out.root, batches=1, max_batch_bytes=1000, state_partitions=2)
+    checkpoint = Path(out.path("checkpoints/clean"))
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 4 and len(list(checkpoint.glob("state/0/[0-9]*"))) == 2
+    state = spark.read.format("statestore").load(str(checkpoint))
+    assert state.select("key.*").dtypes == [("digest", "binary")]
+
+
 def test_incomplete_rows_are_quarantined_and_absent_columns_refused(spark, awkward_data, tmp_path, out):
     jobs.stream_clean_ingest(spark, awkward_data, out.root)
     rows = read_pandas(awkward_data, "card_txns")
@@ -70,7 +83,7 @@ def test_incomplete_rows_are_quarantined_and_absent_columns_refused(spark, awkwa
 def test_the_saved_forest_scores_later_files(spark, data, tmp_path, out, monkeypatch):
     for data_dir in deliveries(data, "card_txns", tmp_path / "data"):
         scores = jobs.stream_forest_scoring(spark, data_dir, out.root).toPandas()
-        monkeypatch.delattr(Forest, "train", raising=False)
+        monkeypatch.delattr(Classifier, "train", raising=False)
     rows = read_pandas(data, "card_txns")
     assert sorted(scores["txn_id"]) == sorted(rows["txn_id"])
     scored = rows.merge(scores)
