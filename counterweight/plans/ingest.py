@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.sql import quote
+from counterweight.functions.text import MISSING_MARKS
 from counterweight.layout import MAJORITY, MINORITY, Layout
 from counterweight.operators import balance, cleaning, reshape
 from counterweight.sources import csv_files, files, tables
@@ -36,57 +38,74 @@ def _raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "raw_txns", spread=True)
 
 
+def _with_label(rows: DataFrame, target: str | None) -> DataFrame:
+    if CSV_LABEL in rows.columns:
+        return rows
+    target = target or rows.columns[-1]
+    return cleaning.require_columns(rows, [target]).withColumnRenamed(target, CSV_LABEL)
+
+
 def import_source_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Turn the all-text outside source into a numeric CSV copy without losing a row, and return that copy.
 
-    If the source has no ``Class``, the ``target`` column, or else the last one, becomes the label. A complete copy is
-    reused as long as the source is unchanged or gone. Without ``output_dir`` each source has a fixed place for it.
+    If the source has no ``Class``, the ``target`` column, or else the last one, becomes the label. It may be named as
+    in the source or as in the copy. A complete copy with that target is reused as long as the source is unchanged or
+    gone. Without ``output_dir`` each source has a fixed place for it.
     """
     source = tables.table_path(data_dir, "raw_txns")
     default = files.child(shared_folder(spark), f"imported-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
     out = OutputFolder.for_job(spark, "import_source_table", output_dir or default)
-    version = files.fingerprint(spark, source)
-    if files.is_complete(spark, out.path("dataset")) and (
-        version is None or out.read_report("source") == {"version": version}
-    ):
+    target = dict(zip(_CSV.features, _TEXT.features, strict=True)).get(target, target)
+    copied = out.read_report("source") or {}
+    wanted = {"version": files.fingerprint(spark, source) or copied.get("version"), "target": target}
+    if files.is_complete(spark, out.path("dataset")) and copied == wanted:
         log.info("Reusing the copy in %s", out.path("dataset"))
     else:
         try:
-            rows = _rename(_raw_rows(spark, data_dir), _TEXT.features, _CSV.features)
+            rows = _raw_rows(spark, data_dir)
         except (PySparkException, Py4JJavaError) as error:
             raise FileNotFoundError(f"{source} cannot be read, and {out.root} has no complete copy of it.") from error
-        if CSV_LABEL not in rows.columns:
-            target = target or rows.columns[-1]
-            rows = cleaning.require_columns(rows, [target]).withColumnRenamed(target, CSV_LABEL)
+        rows = _rename(_with_label(_rename(rows, _CSV.features, _TEXT.features), target), _TEXT.features, _CSV.features)
+        out.report("source", {})
         out.write_csv("dataset", cleaning.make_numeric(rows, Layout.of(rows.columns, ROW_ID, CSV_LABEL)))
-        out.report("source", {"version": version})
+        out.report("source", wanted)
     header = cleaning.require_columns(csv_files.read_csv(spark, out.path("dataset")), REQUIRED_CSV_COLUMNS)
     types = dict.fromkeys(header.columns, "double") | {ROW_ID: "bigint", CSV_LABEL: "int"}
     schema = ", ".join(f"{quote(name)} {kind}" for name, kind in types.items())
     return _rename(csv_files.read_csv(spark, out.path("dataset"), schema), _CSV.columns, _NUMERIC.columns)
 
 
-def load_clean_csv(spark: SparkSession, path: str, out: OutputFolder, multiline: bool = False) -> DataFrame:
+def load_clean_csv(
+    spark: SparkSession,
+    path: str,
+    out: OutputFolder,
+    multiline: bool = False,
+    missing_marks: Sequence[str] = MISSING_MARKS,
+) -> DataFrame:
     """Read a labelled CSV data set, check its columns, clean it and store it as the table ``clean``.
 
-    A data set without a ``row_id`` column gets ids that rise through each of its files.
+    An empty cell or one of the ``missing_marks`` drops its row. A data set without a ``row_id`` column gets ids that
+    rise through each of its files.
     """
     cells = cleaning.require_columns(csv_files.read_csv(spark, path, multiline=multiline), REQUIRED_CSV_COLUMNS)
     ids = F.col(ROW_ID).cast("bigint") if ROW_ID in cells.columns else F.monotonically_increasing_id()
     layout = Layout.of(cells.columns, ROW_ID, CSV_LABEL)
-    clean = out.write_table("clean", cleaning.preprocess(cells.withColumn(ROW_ID, ids), layout))
+    clean = out.write_table("clean", cleaning.preprocess(cells.withColumn(ROW_ID, ids), layout, missing_marks))
     out.report("row_counts", {"rows_read": cells.count(), "rows_kept": clean.count()})
     return clean
 
 
-def load_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_clean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_marks: Sequence[str] = MISSING_MARKS
+) -> DataFrame:
     """Land the outside source's cells as CSV files, then load and clean them like any other CSV data set."""
     out = OutputFolder.for_job(spark, "load_clean", output_dir)
     cells = _rename(_raw_rows(spark, data_dir), _TEXT.columns, _CSV.columns)
     landed = csv_files.write_csv(cells, out.path("landed"), quote_all=True)
-    return _rename(load_clean_csv(spark, landed, out, multiline=True), _CSV.columns, _NUMERIC.columns)
+    clean = load_clean_csv(spark, landed, out, multiline=True, missing_marks=missing_marks)
+    return _rename(clean, _CSV.columns, _NUMERIC.columns)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the ingest, upload and incremental jobs write, reuse and refuse."""
 
 import datetime
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -9,8 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from counterweight.layout import Layout
+from counterweight.operators import cleaning, lookups
 from counterweight.plans import ingest, uploads
 from counterweight.plans.incremental import CleanTable
+from counterweight.plans.study import Study, StudySettings
+from counterweight.session import temporary_settings
+from counterweight.sources import batches
 from counterweight.sources.batches import BatchTable
 from tests.support import assert_same_rows, frame, read_arrow, read_csv_folder, write_tables
 
@@ -66,6 +71,31 @@ def test_an_imported_copy_is_reused_only_while_complete_and_current(spark, small
     assert ingest.import_source_table(spark, shorter, out.root).count() == 9
 
 
+def test_an_import_follows_its_target_under_either_name(spark, tmp_path, out):
+    cells = dict.fromkeys(("time_text", "amount_text"), ["1"]) | {"v4_text": ["4"], "v5_text": ["5"], "last": ["6"]}
+    source = write_tables(tmp_path / "source", raw_txns=pa.table({"row_id": [1]} | cells))
+    imports = (ingest.import_source_table(spark, source, out.root, target) for target in (None, "v5_text", "V4"))
+    assert [copy.first().class_label for copy in imports] == [6, 5, 4]
+
+
+def test_missing_marks_are_a_setting(spark, tmp_path, out):
+    (tmp_path / "own.csv").write_text("Time,Amount,Class\n1,n/a,0\n2,NA,0\n3,,0\n4,5,1\n")
+    clean = ingest.load_clean_csv(spark, tmp_path / "own.csv", out, missing_marks=["n/a"])
+    assert sorted(clean.select("Time", "Amount").collect()) == [(2, 0), (4, 5)]
+    studied = Study(spark, tmp_path / "own.csv", out.root, StudySettings(missing_marks=("n/a",))).profile()
+    assert sorted(studied.select("Time", "Amount").collect()) == [(2, 0), (4, 5)]
+
+
+def test_the_audit_of_many_long_repeats_broadcasts_no_text(spark, monkeypatch):
+    measure, sizes = lookups.measure, []
+    monkeypatch.setattr(lookups, "measure", lambda table: sizes.append(measure(table)) or sizes[-1])
+    rows = spark.range(3000).selectExpr("id", "concat(repeat('long junk ', 500), id % 1000) AS x", "'0' AS label")
+    audited = cleaning.audit(rows, Layout("id", ("x",), "label"))
+    originals = dict(audited.select("id", "duplicate_of").collect())
+    assert originals == {n: n % 1000 if n > 999 else None for n in range(3000)}
+    assert sizes == [(1000, 56_000)]
+
+
 def test_the_audit_quarantines_dropped_rows_unchanged(spark, awkward_data, out):
     audit = ingest.cleaning_audit(spark, awkward_data, out.root).toPandas()
     raw = read_arrow(awkward_data, "raw_txns")
@@ -124,6 +154,28 @@ def test_merging_is_atomic_repeatable_and_counted(spark, out, monkeypatch):
     assert tallies == [(2, 0, 1), (1, 1, 0), (0, 1, 0)]
 
 
+def test_compaction_changes_no_row_and_history_is_not_shuffled(spark, out, monkeypatch, capsys):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 2)
+    days = "make_date(2025, 3, 1 + int(id / 10)) AS day"
+    rows = spark.range(30).selectExpr("id", "id % 12 * 1D AS x", "0 AS label", days)
+    table = CleanTable.open(out, rows, Layout("id", ("x",), "label"))
+    for day in (1, 3):
+        table.merge(datetime.date(2025, 3, day), rows)
+    assert table.versions.read().groupBy("batch").count().collect() == [("2025-03-03_000000000", 12)]
+
+    write = BatchTable.write
+    monkeypatch.setattr(BatchTable, "write", lambda *arguments: arguments[2].explain("formatted") or write(*arguments))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert table.merge(datetime.date(2025, 3, 2), rows) and not table.merge(datetime.date(2025, 3, 1), rows)
+        [scan] = re.findall("ReadSchema: (.*)", capsys.readouterr().out)
+        assert "digest:" in scan and "x:" not in scan
+        untouched = table.read()._jdf.queryExecution().executedPlan().initialPlan().children().head().toString()
+        assert not re.search(r"SortMergeJoin|Exchange hashpartitioning\(id", untouched)
+    assert dict(table.read().select("id", "copies").collect()) == {n: 3 if n < 6 else 2 for n in range(12)}
+    assert [record["inserted"] for record in table.versions.records()] == [10, 0, 2]
+
+
 def test_senders_learn_what_is_wrong_with_their_uploads(spark, small_data, out):
     verdicts = uploads.validate_uploads(spark, small_data, out.root).toPandas().set_index("upload_id")
     uploads.load_clean_uploads(spark, small_data, out.root)
