@@ -12,6 +12,7 @@ The paragraphs of an article share one path of tags from the root, and that path
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 from typing import Self
 
@@ -27,22 +28,24 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply respond share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright disclaimer discussion foot footer gdpr header login masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# The same for its main content.
-LANDMARK_NAMES = frozenset("article articlebody main".split())
+# Such words for its main content.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Elements that are part of running text, and so are never the container of an article.
 TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 PUNCTUATION = ".,;:!?…。，、；：！？،؟।"
 
-OUTSIDE_WEIGHT = 0.02
+# What the text of a path is worth: anywhere, in a container that a name or headline hints at, in <main>, in <article>.
+LANDMARK_WEIGHTS = (1, 8, 400, 20_000)
 DECAY_PER_LEVEL = 0.2
 MAX_LINK_SHARE = 0.7
+PARAGRAPH_LENGTH = 80
 
+_NOWHERE, _HINTED, _MAIN, _ARTICLE = range(4)
 _WORD = re.compile("[a-z]+")
 # Class names that describe an element's state, layout or subject, not what it is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S*|(?<![a-z])(?:has|no|with|without)[-_]\S*")
@@ -55,7 +58,7 @@ class _Path:
     parent: Self | None
     tag: str
     furniture: bool
-    landmarks: int
+    landmark: int
     blocks: int = 0
     length: int = 0
     linked: int = 0
@@ -106,11 +109,11 @@ def _smooth(paths: list[_Path]) -> float:
     Running text and the inside of a landmark pass their scores up whole.
     """
     scored = [path for path in paths if path.length and not path.is_link_list()]
-    deepest = max((path.landmarks for path in scored if path.tag not in HEADINGS), default=0)
+    deepest = max((path.landmark for path in scored if path.tag not in HEADINGS), default=_NOWHERE)
     for path in scored:
-        path.smoothed = path.fused() * OUTSIDE_WEIGHT ** max(deepest - path.landmarks, 0)
+        path.smoothed = path.fused() * LANDMARK_WEIGHTS[min(path.landmark, deepest)]
     for path in reversed(paths[1:]):
-        whole = path.tag in TEXT_TAGS or path.tag == "section" or path.parent.landmarks >= max(deepest, 2)
+        whole = path.tag in TEXT_TAGS or path.tag == "section" or path.parent.landmark >= max(deepest, _MAIN)
         path.parent.smoothed = max(path.parent.smoothed, path.smoothed * (1 if whole else DECAY_PER_LEVEL))
     best = max(path.smoothed for path in paths)
     for path in paths[1:]:
@@ -122,46 +125,49 @@ def _smooth(paths: list[_Path]) -> float:
 
 def _paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
     """Each element's path, parents first. A step is a tag with the words of its class and id, and its role."""
-    wrappers = _wrappers(elements, blocks)
-    path_of = {elements[0]: _Path(None, "body", False, 0)}
+    contents = _contents(elements, blocks)
+    path_of = {elements[0]: _Path(None, "body", False, _NOWHERE)}
     known: dict[tuple, _Path] = {}
     for element in elements[1:]:
         parent, tag, attribute = path_of[element.parent], element.tag, element.attributes.get
-        words = frozenset(_WORD.findall(_QUALIFIER.sub("", f"{attribute('class', '')} {attribute('id', '')}")))
-        role = attribute("role") or attribute("itemprop")
-        step = parent, tag, words, role, element in wrappers
-        if step not in known:
-            # The id of a heading or section tends to repeat its title, which may hold any word.
-            names = frozenset(_WORD.findall(attribute("class", ""))) if tag in HEADINGS else words
-            marked = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not names.isdisjoint(FURNITURE_WORDS)
-            furniture = (parent.furniture and not _is_article_title(tag, parent)) or (marked and element not in wrappers)
-            known[step] = _Path(parent, tag, furniture, max(parent.landmarks, _landmark_strength(tag, role, words)))
-        path_of[element] = known[step]
+        # The id of a heading tends to repeat its text, which may hold any word.
+        names = f"{attribute('class', '')} {'' if tag in HEADINGS else attribute('id', '')}"
+        words, role = frozenset(_WORD.findall(_QUALIFIER.sub("", names))), attribute("role") or attribute("itemprop")
+        held = contents[element]
+        # What holds the headline and most of the text is no furniture, whatever it is called.
+        wraps_page = held["headlines"] > 0 and 2 * held["length"] > contents[elements[0]]["length"]
+        wraps_page &= tag == "form" or tag not in FURNITURE_TAGS
+        marked = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
+        furniture = (parent.furniture and not _is_article_title(tag, parent)) or (marked and not wraps_page)
+        landmark = max(parent.landmark, _landmark(tag, role, words, held))
+        path = _Path(parent, "header" if tag == "div" and "header" in words else tag, furniture, landmark)
+        path_of[element] = known.setdefault((parent, tag, words, role, furniture, landmark), path)
     return path_of
 
 
-def _landmark_strength(tag: str, role: str | None, words: frozenset[str]) -> int:
-    """3 for an article, 2 for the main part of a page, 1 for a container with a telling name, else 0."""
-    if tag in LANDMARK_NAMES or role in LANDMARK_NAMES:
-        return 2 if "main" in (tag, role) and tag != "article" else 3
-    return int(tag not in TEXT_TAGS and not words.isdisjoint(CONTENT_WORDS))
+def _landmark(tag: str, role: str | None, words: frozenset[str], held: Counter) -> int:
+    if tag == "article" or role in ("article", "articlebody"):
+        return _ARTICLE
+    if "main" in (tag, role):
+        return _MAIN
+    is_story = held["headlines"] > 0 and held["paragraphs"] > 1
+    return _HINTED if is_story or (tag not in TEXT_TAGS and not words.isdisjoint(CONTENT_WORDS)) else _NOWHERE
 
 
 def _is_article_title(tag: str, parent: _Path) -> bool:
-    return tag in HEADINGS and parent.tag == "header" and parent.landmarks > 0 and not parent.parent.furniture
+    return tag in HEADINGS and parent.tag == "header" and parent.landmark >= _MAIN and not parent.parent.furniture
 
 
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that hold a headline, a paragraph and most of the page's text. Their names do not count."""
-    length, headed, written = dict.fromkeys(elements, 0), set(), set()
+def _contents(elements: list[Element], blocks: list[Block]) -> dict[Element, Counter]:
+    """The ``headlines`` inside each element, the ``length`` of its other text, and its full ``paragraphs``."""
+    contents = {element: Counter() for element in elements}
     for block in blocks:
-        length[block.element] += len(block.text) - block.linked
-        if block.linked < len(block.text):
-            (headed if block.element.tag == "h1" else written).add(block.element)
+        held, own = contents[block.element], len(block.text) - block.linked
+        if block.element.tag == "h1":
+            held["headlines"] += 1
+        else:
+            held["length"] += own
+            held["paragraphs"] += own >= PARAGRAPH_LENGTH
     for element in reversed(elements[1:]):
-        length[element.parent] += length[element]
-        for holders in (headed, written):
-            if element in holders and element.tag != "header":
-                holders.add(element.parent)
-    candidates = {element for element in headed & written if element.tag == "form" or element.tag not in FURNITURE_TAGS}
-    return {element for element in candidates if 2 * length[element] > length[elements[0]]}
+        contents[element.parent].update(contents[element])
+    return contents

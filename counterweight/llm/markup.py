@@ -103,7 +103,7 @@ class _Page:
             self._link_owner = self._current
         elif tag not in INLINE and tag not in INVISIBLE:
             self._end_block()
-            while self._current.tag == "p" and not self._hides_children() or self._current.tag in IMPLIED_ENDS.get(tag, ()):
+            while self._current.tag in ("p", *IMPLIED_ENDS.get(tag, ())) and not self._hides_children():
                 self._leave()
             self._current = Element(tag, attributes, self._current)
             self._open[tag] += 1
@@ -156,4 +156,4 @@ class _Page:
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

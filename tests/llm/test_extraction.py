@@ -26,6 +26,7 @@ LAYOUTS = {
         <div id="comments"><article>{CHATTER}</article></div></div>""",
     "no hints": f"""<div class=a1>{LINKS}</div><div class=q>We use cookies.</div><div class=zx><h1>Flood</h1>{STORY}
         </div><div class=k><div><p>Nice one.</p></div><div><p>Thanks, all.</p></div></div><div>(c) 2020</div>""",
+    "long comments without hints": f"<div class=zx><h1>Flood</h1>{STORY}</div><div class=k><div>{CHATTER}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td class=b><h1>Flood</h1>{FIRST}<br><br>{SECOND}<tr><td class=c>Imprint.</table>",
     "form around all": f"<form><div>{LINKS}</div><div class=x><h1>Flood</h1>{STORY}<button>Send</button></div></form>",
     "split article": f"<article><h1>Flood</h1><div><div><p>{FIRST}</div></div>{LINKS}<section>{SECOND}</section>",
@@ -39,7 +40,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_short_parts_of_an_article_are_smoothed_into_it():
-    parts = "<h2 id=related-work>Then</h2><ul><li>one<li>two</ul><blockquote><p>Wet</blockquote><table><tr><td>1<td>2</table>"
+    parts = "<h2 id=related-work>Then</h2><ul><li>one<li>two</ul><blockquote><p>Wet</blockquote>"
+    parts += "<table><tr><td>1<td>2</table>"
     page = f"<div class=top>Hello</div><div class=x>{STORY}{parts}</div>"
     assert content_blocks(page) == [FIRST, SECOND, "Then", "one", "two", "Wet", "1", "2"]
 
@@ -52,7 +54,7 @@ def test_short_parts_of_an_article_are_smoothed_into_it():
         ("<p>a<!-- <p>b --><script>x='</p>'</script><style>p{}</style>c<svg><g><text>d</text></g></svg>e", "ace"),
         ("<p>a<span hidden>b<span>c</span></span> d<div style='display: none'><p>e</div><p>f", "a d f"),
         ("<p><b>open<p>next</div></i><p>end <a href='", "open next end"),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
 )
 def test_markup_is_read_as_a_browser_shows_it(markup, text):
