@@ -27,24 +27,24 @@ TOXICITY_THRESHOLD = 0.5
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and predict 1 for those that are good enough to keep."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     return _predictions(docs, trained_quality_model(spark, data_dir).score("text"), QUALITY_THRESHOLD)
 
 
 def trained_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    return fit_quality_model(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality"))
+    return fit_quality_model(_documents(spark, data_dir), _training_labels(spark, data_dir, "quality"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, and predict 1 for those that are more likely toxic than not."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
     return _predictions(docs, model.score("text"), TOXICITY_THRESHOLD)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language from three quarters of them. A rejected text still names the nearest one."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
     identifier = fit_language_identifier(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), identifier.identify("text").alias("found"))
     return found.selectExpr(
@@ -62,7 +62,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of the ids and the decoded text."""
-    docs, codec = read_table(spark, data_dir, "documents"), BytePairCodec(Vocabulary.load(tokenizer))
+    docs, codec = _documents(spark, data_dir), BytePairCodec(Vocabulary.load(tokenizer))
     return docs.select("doc_id", codec.round_trip("text").alias("coded")).selectExpr(
         "doc_id",
         "octet_length(coded.packed) DIV 4 AS n_tokens",
@@ -75,7 +75,7 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 1024
 ) -> DataFrame:
     """Count every document's bytes and tokens, and mark those with more tokens than ``limit``."""
-    counts = read_table(spark, data_dir, "documents").select(
+    counts = _documents(spark, data_dir).select(
         "doc_id", _byte_count().alias("n_bytes"), token_count("text", Vocabulary.load(tokenizer)).alias("n_tokens")
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
@@ -83,18 +83,19 @@ def document_token_counts(
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
-    articles = read_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    pages = read_table(spark, data_dir, "pages", spread=True)
+    articles = pages.select("page_id", "url", main_text("html").alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
-    return JaccardJoin().groups(read_table(spark, data_dir, "documents"))
+    return JaccardJoin().groups(_documents(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeats of 100 bytes or more, and report what each document loses and a digest of what it keeps."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    return remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         _byte_count().alias("n_bytes"),
         (_byte_count() - F.octet_length("kept")).alias("n_removed"),
@@ -105,10 +106,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds benchmark items, verbatim or with other numbers, names or units."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     return flag_leaks(docs, read_table(spark, data_dir, "benchmark")).drop("text")
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents", spread=True)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Rows without an id are in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

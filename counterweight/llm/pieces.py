@@ -18,7 +18,7 @@ from counterweight.llm.tasks import blocks
 
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]")
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 _SPACE, _LETTER, _NUMBER, _SIGN = range(4)
 

@@ -44,8 +44,8 @@ def remove_repeats(
 
     Earlier means in a document with a smaller id, or sooner in the same one. Every row gains ``removed``, the longest
     runs of such bytes as ``(start, end)`` offsets, and ``kept``, the other bytes. With ``whole_characters`` a character
-    that is only partly covered stays in ``kept``, which is then valid UTF-8. ``max_shard_bytes`` bounds the text that is
-    sorted at once and does not change the result.
+    that is only partly covered stays in ``kept``, which is then valid UTF-8. ``max_shard_bytes`` bounds the text that
+    is sorted at once and does not change the result.
     """
     if length < 1:
         raise ValueError("A repeat must be at least one byte long.")

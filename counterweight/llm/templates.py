@@ -21,13 +21,14 @@ WORD, NUMBER, NAME, UNIT = range(4)
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
     dozen""".split()
-UNIT_WORDS = """mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches ft foot
-    feet yd yard mi mile acre hectare mg g kg milligram gram kilogram ton tonne oz ounce lb pound ml l milliliter
+UNIT_WORDS = """mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches ft
+    foot feet yd yard mi mile acre hectare mg g kg milligram gram kilogram ton tonne oz ounce lb pound ml l milliliter
     millilitre liter litre cup pint quart gallon sec second min minute h hr hour day week month year mph kph degree
-    celsius fahrenheit kelvin joule watt volt newton calorie kb mb gb byte percent cent dollar euro yen rupee""".split()
-FUNCTION_WORDS = """a after all an and are as at before but by calculate can do does each explain find for from give given
-    he her his how i if in is it its of on she so solve suppose that the their then there these they this to was we
-    what when where which while who why with you""".split()
+    celsius fahrenheit kelvin joule watt volt newton calorie kb mb gb byte percent cent dollar euro yen
+    rupee""".split()
+FUNCTION_WORDS = """a after all an and are as at before but by calculate can do does each explain find for from give
+    given he her his how i if in is it its of on she so solve suppose that the their then there these they this to was
+    we what when where which while who why with you""".split()
 
 _FUNCTION_WORD = 4
 _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))

@@ -73,7 +73,8 @@ def test_quality_from_a_bounded_sample_of_odd_rows(spark):
     docs = with_clashes(documents(spark, [*texts, None, "", (1, texts[1]), (None, texts[2])]))
     labels = labels_of(spark, [*(int(n % 4 > 0) for n in range(80)), 1, None, (1, 1), (3, 7), (None, 0), (999, 0)])
     model = fit_quality_model(docs, labels, neighbors=5, max_examples=50)
-    good, long, junk, *blank = apply_to(spark, model.score, [prose(99, 70), prose(98, 99_000), "BUY!!! " * 40, None, ""])
+    unseen = [prose(99, 70), prose(98, 99_000), "BUY!!! " * 40, None, ""]
+    good, long, junk, *blank = apply_to(spark, model.score, unseen)
     assert len(model.labels) == 50 and min(good, long) > 0.9 and junk < 0.1 and blank == [model.labels.mean()] * 2
 
 
@@ -102,14 +103,16 @@ def test_toxicity_learns_a_skip_gram_across_shards(spark):
     docs = with_clashes(documents(spark, [*(text(n, n % 3 == 0) for n in range(1500)), None, (1, text(1, False))]))
     labels = labels_of(spark, [*(int(n % 3 == 0) for n in range(1500)), 0, (2, None)])
     model = fit_toxicity_model(docs, labels, shard_bytes=60_000)
-    toxic, harmless, long, *blank = apply_to(spark, model.score, [text(5000, True), text(5001, False), "hi " * 10**6, None, ""])
+    unseen = [text(5000, True), text(5001, False), "hi " * 10**6, None, ""]
+    toxic, harmless, long, *blank = apply_to(spark, model.score, unseen)
     assert toxic > 0.9 and harmless < 0.1 and long == blank[0] == blank[1] and len(model.weights) < 200
 
 
 def test_models_of_empty_tables(spark):
     docs, labels = documents(spark, []), labels_of(spark, [])
     for model in (fit_quality_model(docs, labels), fit_toxicity_model(docs, labels)):
-        assert apply_to(spark, model.score, ["some text", None]) == [0.5, 0.5] and apply_to(spark, model.score, []) == []
+        assert apply_to(spark, model.score, ["some text", None]) == [0.5, 0.5]
+        assert apply_to(spark, model.score, []) == []
     identifier = fit_language_identifier(docs.withColumn("lang", F.lit("en")))
     assert apply_to(spark, identifier.identify, ["some text"]) == [("und", 0.0, None, True)]
 
@@ -144,7 +147,7 @@ def test_character_models_are_interpolated_kneser_ney_also_when_pruned(spark):
 def test_foreign_texts_are_rejected_and_those_without_letters_undetermined(spark):
     rows = [(prose(n, 40), "aa") for n in range(300)] + [(prose(n, 40, OTHER_SYLLABLES), "bb") for n in range(300)]
     docs = spark.createDataFrame([*rows, rows[0], (None, "cc"), ("xyz", None), ("", "aa")], "text string, lang string")
-    texts = [prose(900, 90_000), prose(901, 9, OTHER_SYLLABLES), "Съешь же ещё этих булок " * 5, None, "", "12 + 3 ́"]
+    texts = [prose(900, 90_000), prose(901, 9, OTHER_SYLLABLES), "Съешь же ещё булок " * 5, None, "", "12 + 3 \u0301"]
     found = apply_to(spark, fit_language_identifier(with_clashes(docs)).identify, texts)
     assert [(row.language, row.confidence > 0.9) for row in found[:2]] == [("aa", True), ("bb", True)]
     assert found[2].rejected and found[2].confidence < 0.01 and found[2].language in ("aa", "bb")

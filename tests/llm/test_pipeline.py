@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from counterweight.llm import jobs, jobs_sql
+from counterweight.llm.__main__ import main
 from counterweight.llm.bpe import BytePairCodec
 from counterweight.llm.vocabulary import Vocabulary
 from counterweight.sources.scratch import materialize
@@ -27,7 +28,8 @@ def test_job_matches_its_sql(spark, data, job, statement):
 def test_each_stage_removes_its_own_kind_of_row(spark, small_data):
     labelled = read_pandas(small_data, "documents").merge(read_pandas(small_data, "labels")).sort_values("doc_id")
     # Good documents read backwards are still good, and share no passage with any other text.
-    a, b, c, d, e = (" ".join(text.split()[150::-1]) for text in labelled.query("quality == 1 and n_chars > 1500").text[:5])
+    good = labelled.query("quality == 1 and n_chars > 1500")["text"]
+    a, b, c, d, e = (" ".join(text.split()[150::-1]) for text in good[:5])
     item = read_pandas(small_data, "benchmark")["text"][0]
     rows = [(1, a), (1, a), (2, "WIN!! WIN!! " * 99), (3, edited(a, 0, 1)), (4, f"{b}\n{a[:300]}"), (5, a[100:400])]
     rows += [(6, f"{c} {item} {d}"), (7, None), (8, ""), (None, e)]
@@ -53,3 +55,8 @@ def test_the_whole_run_keeps_most_documents_once(spark, small_data):
     tokens = corpus_pipeline.run(spark, small_data).toPandas().merge(read_pandas(small_data, "documents"))
     assert tokens["text"].is_unique and 0.6 < len(tokens) / len(read_pandas(small_data, "documents")) < 0.9
     assert tokens["n_tokens"].tolist() == tokens["token_ids"].map(len).tolist()
+
+
+def test_a_job_runs_from_the_command_line(spark, small_data, out):
+    main(["page_articles", small_data, "--output", out.root])
+    assert out.read_table("page_articles").count() == len(read_pandas(small_data, "pages"))
