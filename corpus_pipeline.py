@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of t
 ``benchmark``. All but the last return the columns that they were given, and an empty table stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from counterweight.llm.jobs import QUALITY_THRESHOLD, trained_quality_model
 from counterweight.llm.repeats import remove_repeats
 from counterweight.llm.tasks import join_side
 from counterweight.llm.vocabulary import Vocabulary
-from counterweight.sources.scratch import materialize
+from counterweight.sources.scratch import materialize, materialized
 from counterweight.sources.tables import read_table
 
 
@@ -42,13 +44,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its text goes. Rows that lose nothing, null and empty texts among them, stay as they are.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), whole_characters=True)
-    kept = F.col("kept").cast("string")
-    shorter = F.col("row").withField("text", kept)
-    if "n_chars" in docs.columns:
-        shorter = shorter.withField("n_chars", F.length(kept).cast(docs.schema["n_chars"].dataType))
+    # The other columns travel in one struct, out of the way of those that the operator adds.
+    rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+    cut = remove_repeats(rows, whole_characters=True)
     remaining = cut.where("NOT exists(removed, span -> span.end - span.start = octet_length(text))")
-    return remaining.select(F.when(F.size("removed") > 0, shorter).otherwise(F.col("row")).alias("row")).select("row.*")
+    columns = {name: F.col("others")[name] for name in docs.columns}
+    is_cut, kept = F.size("removed") > 0, F.col("kept").cast("string")
+    columns["text"] = F.when(is_cut, kept).otherwise(F.col("text"))
+    if "n_chars" in columns:
+        n_chars = F.length(kept).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(is_cut, n_chars).otherwise(columns["n_chars"])
+    return remaining.select([column.alias(name) for name, column in columns.items()])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +78,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet, and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder as Parquet and read back, and goes once the next one is written.
+    """
+    docs = read_table(spark, sf_dir, "documents", spread=True)
+    *cleaning, (_, last_stage) = STAGES
+    with ExitStack() as previous:
+        for _, stage in cleaning:
+            with previous.pop_all():
+                docs = previous.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last_stage(spark, docs, sf_dir))
