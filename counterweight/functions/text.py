@@ -6,6 +6,11 @@ from counterweight.functions.sql import text_literal
 
 # Cell texts that stand for "no value".
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+# The same with those that spreadsheets and C libraries write.
+ALL_MISSING_MARKS = (
+    *MISSING_MARKS,
+    *("n/a", "#N/A", "#NA", "#N/A N/A", "<NA>", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 
 # The quantifiers are possessive, so long cells match in linear time and cannot overflow the JVM's stack.
 _NUMBER = r"\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?)) *+\z"

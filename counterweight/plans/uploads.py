@@ -1,18 +1,24 @@
-"""Check, clean and rebalance the CSV files that users have uploaded."""
+"""Check, clean, profile and rebalance the CSV files that users have uploaded."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.draws import random_long
+from counterweight.functions.numbers import is_finite
 from counterweight.functions.sql import quote
+from counterweight.functions.text import ALL_MISSING_MARKS, MISSING_MARKS
 from counterweight.layout import DEFAULT_SEED, MINORITY
-from counterweight.operators import uploads
+from counterweight.operators import balance, profile, uploads
+from counterweight.operators.correlation import correlations
 from counterweight.operators.lookups import attach, pin
 from counterweight.operators.ordering import shuffle
+from counterweight.operators.quantiles import STATISTICS, summarize
 from counterweight.operators.reshape import stack
+from counterweight.plans.profiles import AMOUNT_BINS, FEATURE_BINS
 from counterweight.session import run_together
 from counterweight.sources import tables
 from counterweight.sources.outputs import OutputFolder
@@ -29,6 +35,7 @@ DEFAULT_SETTINGS = {
     "auto_balance": True,
     "sample_count": DEFAULT_SAMPLE_COUNT,
 }
+PLOTTED_COLUMNS = ("Amount", "Time", "V1", "V2", "V3", "V4", "V5")
 # The models of this many uploads are fitted, and held in memory, together.
 UPLOADS_PER_WAVE = 64
 _ROWS_PER_FILE = 500_000
@@ -69,9 +76,7 @@ def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.infer_schemas(_lines(spark, data_dir), _headers(spark, data_dir))
 
 
-def select_upload_features(
-    spark: SparkSession, data_dir: str, features: tuple[str, ...] = ("Amount", "Time", "V1", "V2", "V3", "V4", "V5")
-) -> DataFrame:
+def select_upload_features(spark: SparkSession, data_dir: str, features: Sequence[str] = PLOTTED_COLUMNS) -> DataFrame:
     """The requested features of every line, in the requested order, skipping those that its file lacks."""
     return uploads.select_features(_lines(spark, data_dir), _headers(spark, data_dir), features)
 
@@ -106,10 +111,10 @@ def load_clean_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     return out.write_table("clean", clean, partition_by="upload_id")
 
 
-def _labelled_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _labelled_lines(lines: DataFrame, headers: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
     """The clean lines of the uploads that have their target column: ``label``, ``is_minority`` and ``features``."""
     parsed = uploads.read_lines(lines, headers.where("target_at > 0"), "target_at", "minority_class")
-    return uploads.clean_lines(parsed, "target_at", "minority_class").selectExpr(
+    return uploads.clean_lines(parsed, "target_at", "minority_class", marks=marks).selectExpr(
         "upload_id",
         "line_id",
         f"{uploads.label_at('target_at')} AS label",
@@ -118,6 +123,72 @@ def _labelled_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def profile_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_marks: Sequence[str] = ALL_MISSING_MARKS
+) -> DataFrame:
+    """Exact statistics of every column of every upload, for its own minority value and for the rest.
+
+    The tables behind the exploratory charts are written beside them, each for all uploads at once. ``skipped`` lists
+    the uploads that lack their target column.
+    """
+    headers = _headers(spark, data_dir)
+    usable = pin(headers.where("target_at > 0"))
+    labelled = _labelled_lines(_lines(spark, data_dir), usable, missing_marks)
+    rows = materialize(
+        attach(labelled, usable.select("upload_id", "target_at"), ["upload_id"]).selectExpr(
+            *("upload_id", "label", "IF(is_minority, 'minority', 'rest') AS side"),
+            "array_insert(features, target_at, double(label)) AS numbers",
+        )
+    )
+    numbered = "inline(transform({}, (item, at) -> struct(at + 1, item))) AS (column_pos, {})"
+    columns = usable.selectExpr("upload_id", numbered.format("column_names", "column_name"))
+    values = rows.selectExpr("upload_id", "side", numbered.format("numbers", "value")).where(is_finite("value"))
+    named = columns.where(F.col("column_name").isin(*PLOTTED_COLUMNS)).groupBy("upload_id", "column_name")
+    plotted = attach(values, named.agg(F.min("column_pos").alias("column_pos")), ["upload_id", "column_pos"])
+    amounts, side = plotted.where("column_name = 'Amount'"), ["upload_id", "side"]
+    labels = pin(balance.class_counts(rows, "label", ["upload_id"]))
+
+    def statistics() -> DataFrame:
+        every_column = rows.select(side).distinct().join(columns, "upload_id")
+        described = every_column.join(summarize(values, [*side, "column_pos"]), [*side, "column_pos"], "left")
+        return described.select(*side, "column_pos", "column_name", *STATISTICS).fillna({"n": 0})
+
+    def overview() -> DataFrame:
+        sizes = usable.join(labels, "upload_id", "left").groupBy("upload_id")
+        return sizes.agg(F.expr("coalesce(sum(n), 0) AS clean_rows"), F.expr("max(size(column_names)) - 1 AS features"))
+
+    report = {
+        "statistics": statistics,
+        "overview": overview,
+        "skipped": lambda: headers.where("target_at = 0").selectExpr(
+            "upload_id", "file_name", "format_string('The target column %s is absent.', target_column) AS reason"
+        ),
+        "class_distribution": lambda: labels.selectExpr("*", "n / sum(n) OVER (PARTITION BY upload_id) AS share"),
+        "amount_histograms": lambda: profile.histogram(amounts, side, AMOUNT_BINS).drop("density"),
+        "amount_box_stats": lambda: profile.box_stats(amounts.select(*side, "value"), side),
+        "feature_histograms": lambda: profile.histogram(plotted, [*side, "column_name"], FEATURE_BINS),
+        "correlations": lambda: _column_correlations(rows, columns),
+    }
+    return OutputFolder.for_job(spark, "profile_uploads", output_dir).write_tables(report)["statistics"]
+
+
+def _column_correlations(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """The correlations within each upload. Uploads of about the same width share a pass, padded with nulls."""
+    padded = rows.selectExpr("*", "int(pow(2, ceil(log2(greatest(size(numbers), 8))))) AS width")
+
+    def of_width(width: int) -> DataFrame:
+        cells = (F.get("numbers", position).alias(str(position + 1)) for position in range(width))
+        table = padded.where(F.col("width") == width).select("upload_id", *cells)
+        return correlations(table, table.columns[1:], ["upload_id"])
+
+    widths = [width for (width,) in padded.select("width").distinct().collect()] or [2]
+    pairs = reduce(DataFrame.unionByName, map(of_width, widths))
+    pairs = pairs.selectExpr("upload_id", "int(col_a) AS pos_a", "int(col_b) AS pos_b", "n", "pearson_r")
+    for end in "ba":
+        pairs = pairs.join(columns.toDF("upload_id", f"pos_{end}", f"col_{end}"), ["upload_id", f"pos_{end}"])
+    return pairs.select("upload_id", "pos_a", "col_a", "pos_b", "col_b", "n", "pearson_r")
+
+
 def _size_jobs(labelled: DataFrame, headers: DataFrame) -> DataFrame:
     """Add each upload's class sizes and ``rows_to_generate`` to its header."""
     counts = labelled.groupBy("upload_id").agg(F.expr("count_if(is_minority) AS minority"), F.expr("count(*) AS n"))

@@ -69,3 +69,21 @@ SELECT upload_id, has_target, if(has_target, minority, NULL) AS minority_rows,
         ELSE coalesce(sample_count, 10000) END AS rows_to_generate
 FROM sizes
 """
+
+PROFILE_UPLOADS = f"""{_FILES},
+labelled AS (
+    SELECT *, list_position(names, coalesce(target_column, 'Class')) AS target_at,
+        {each(LABEL_OF_TEXT, ["cells[target_at]"])} AS label
+    FROM clean
+    WHERE target_at > 0 AND NOT list_has_any(cells,
+        ['n/a', '#N/A', '#NA', '#N/A N/A', '<NA>', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'])),
+numbers AS (
+    SELECT upload_id, if(label = coalesce(minority_class, 1), 'minority', 'rest') AS side, place::INT AS column_pos,
+        names[place] AS column_name, if(place = target_at, label, {each(NUMBER_OR_ZERO, ["cell"])}) AS number,
+        if(isfinite(number), number, NULL) AS x
+    FROM (SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place FROM labelled))
+SELECT upload_id, side, column_pos, column_name, count(x) AS n, avg(x) AS mean_value, stddev_samp(x) AS std_value,
+    min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2, quantile_cont(x, 0.75) AS q3,
+    max(x) AS max_value
+FROM numbers GROUP BY ALL
+"""

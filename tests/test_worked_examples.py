@@ -162,3 +162,20 @@ def test_columns_of_uploads(run):
         (0, 1, ["Amount", "Time", "V1"], ["NA", "1", " 2 "]),
         (1, 1, ["Amount", "Time", "V1"], ["4", "-3", "2.5"]),
     ]
+
+
+def test_the_report_of_an_upload(run, out):
+    lines = ["1,2,10", "2,2,30", "3,0,50", "4,7.9,70", "#N/A,2,5"]
+    headers = [{"header_line": "x,kind,Amount", "target_column": "kind", "minority_class": 2}, {"header_line": "x"}]
+    rows_of = run(
+        uploads=[{"upload_id": n, **header} for n, header in enumerate(headers, 1)],
+        upload_lines=[{"line_id": n, "upload_id": 1, "line_text": text} for n, text in enumerate(lines)],
+    )
+    described = rows_of(uploads.profile_uploads, output_dir=out.root)
+    assert described[2] == (1, "minority", 3, "Amount", 2, 20, math.sqrt(200), 10, 15, 20, 25, 30)
+    assert out.read_table("overview").collect() == [(1, 4, 2)] and out.read_table("skipped").first().upload_id == 2
+    assert sorted(out.read_table("class_distribution").collect()) == [(1, 0, 1, 0.25), (1, 2, 2, 0.5), (1, 7, 1, 0.25)]
+    pairs = {(row.col_a, row.col_b): row.pearson_r for row in out.read_table("correlations").collect()}
+    assert len(pairs) == 3 and pairs["Amount", "x"] == pytest.approx(1)
+    charts = ("amount_histograms", "amount_box_stats", "feature_histograms")
+    assert [out.read_table(name).count() for name in charts] == [200, 2, 100]
