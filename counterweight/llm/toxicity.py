@@ -35,7 +35,12 @@ _SCALES = np.array([*(scale for _, _, scale in FAMILIES), 3.0])
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The optimiser. A coordinate's rate is ``alpha / (beta + root of its squared gradients so far)``."""
+    """The optimiser. A coordinate's rate is ``alpha / (beta + root of its squared gradients so far)``.
+
+    The share ``dropout`` of an example's features is hidden at random. A telling word then has to earn its weight
+    alone, instead of sharing it with those that usually come with it (Wager, Wang and Liang, 2013). The last epoch
+    hides nothing, which calibrates the probabilities for whole texts.
+    """
 
     alpha: float = 1.0
     beta: float = 0.1
@@ -43,17 +48,24 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 12
     batch_size: int = 8
+    dropout: float = 0.3
 
     def train(self, examples: Ragged, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The weights for rows of coordinate numbers. A coordinate that is present has its entry of ``values``."""
-        z, n = np.zeros(len(values)), np.zeros(len(values))
+        """The weights for rows of coordinate numbers. A coordinate that is present has its entry of ``values``.
+
+        One that every example has is a bias, and never hidden.
+        """
+        z, n, rng = np.zeros(len(values)), np.zeros(len(values)), np.random.default_rng(0)
+        hidden = np.where(np.bincount(examples.values, minlength=len(values)) < len(examples), self.dropout, 0.0)
         batches = [self._batch(examples, start) for start in range(0, len(examples), self.batch_size)]
-        for _ in range(self.epochs):
+        for epoch in range(1, self.epochs + 1):
             for rows, owners, touched, slots in batches:
+                shown = np.flatnonzero(rng.random(len(slots)) >= hidden[touched][slots] * (epoch < self.epochs))
+                owners, slots = owners[shown], slots[shown]
                 old_z, old_n, x = z[touched], n[touched], values[touched]
                 weights = self._weights(old_z, old_n)
-                errors = _sigmoid(np.bincount(owners, (weights * x)[slots], len(labels[rows]))) - labels[rows]
-                gradients = np.bincount(slots, errors[owners]) * x
+                errors = _sigmoid(np.bincount(owners, (weights * x)[slots], len(rows))) - labels[rows]
+                gradients = np.bincount(slots, errors[owners], len(touched)) * x
                 n[touched] = new_n = old_n + gradients**2
                 z[touched] = old_z + gradients - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
         return self._weights(z, n)
