@@ -65,6 +65,14 @@ def test_pairs_hold_every_link_between_different_sets(spark):
     assert {(a, b): similarity for a, b, similarity in found} == pytest.approx(expected)
 
 
+def test_a_large_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+    verify, meetings = JaccardJoin._verify, []
+    monkeypatch.setattr(JaccardJoin, "_verify", lambda *given: meetings.append(given[1].count()) or verify(*given))
+    texts = [edited(prose(1, 100), n, min(n, 2)) for n in range(2000)]
+    assert {row.component_id for row in JaccardJoin().groups(documents(spark, texts)).collect()} == {0}
+    assert sum(meetings) < 25 * len(texts)
+
+
 def test_a_prefix_grows_only_while_that_is_cheap(spark):
     rows = [(0, 100, list(range(100)), [1] * 100), (1, 100, list(range(100)), [1] * 21 + [5000] * 79)]
     sets = spark.createDataFrame(rows, "doc_id long, size long, shared array<long>, others array<long>")
