@@ -6,6 +6,7 @@ projected onto the leading singular vectors of the labelled sample. The sample's
 document is compared with all of them, exactly, in blocks.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,12 +82,19 @@ def fit_quality_model(
     with scratch_tables() as store:
         examples, _ = labelled_texts(docs, labels, max_examples, store)
         packed = map_texts(_packed_frequencies, "text", "binary").alias("terms")
-        sample = examples.select(F.xxhash64("text", "label").alias("key"), "label", packed).toArrow().sort_by("key")
-    terms = Ragged.of_bytes(sample["terms"].combine_chunks()).values.view(np.float16).reshape(-1, sum(FAMILY_SIZES))
-    weights = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
-    weighted = _weigh(terms, weights)
-    basis = _leading_directions(weighted, dimensions)
-    return QualityModel(weights, basis, _unit(weighted @ basis), sample["label"].to_numpy(), neighbors)
+        sample = examples.select(F.xxhash64("text", "label").alias("key"), "label", packed).toArrow()
+    order = np.argsort(sample["key"].to_numpy())
+
+    def term_blocks() -> Iterator[np.ndarray]:
+        for rows in np.array_split(order, len(order) // PRODUCT_ROWS + 1):
+            packed_rows = b"".join(sample["terms"][row].as_buffer() for row in rows)
+            yield np.frombuffer(packed_rows, np.float16).reshape(-1, sum(FAMILY_SIZES))
+
+    holders = sum(np.count_nonzero(terms, axis=0) for terms in term_blocks())
+    weights = (1 + np.log((1 + len(order)) / (1 + holders))).astype(np.float32)
+    basis = _leading_directions(lambda: (_weigh(terms, weights) for terms in term_blocks()), dimensions)
+    vectors = np.vstack([_unit(_weigh(terms, weights) @ basis) for terms in term_blocks()])
+    return QualityModel(weights, basis, vectors, sample["label"].to_numpy()[order], neighbors)
 
 
 def _frequencies(texts: pa.Array) -> np.ndarray:
@@ -138,9 +146,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _leading_directions(matrix: np.ndarray, count: int) -> np.ndarray:
-    """The first right singular vectors, as columns, by randomised subspace iteration (Halko et al., 2011)."""
-    span = np.random.default_rng(0).standard_normal((matrix.shape[1], count + 16), np.float32)
-    for _ in range(POWER_ITERATIONS):
-        span = np.linalg.qr(matrix.T @ (matrix @ span)).Q
-    return span @ np.linalg.svd(matrix @ span, full_matrices=False).Vh[:count].T
+def _leading_directions(row_blocks: Callable[[], Iterator[np.ndarray]], count: int) -> np.ndarray:
+    """The first right singular vectors of a matrix, by randomised subspace iteration (Halko et al., 2011)."""
+    image = np.random.default_rng(0).standard_normal((sum(FAMILY_SIZES), count + 16), np.float32)
+    for _ in range(1 + POWER_ITERATIONS):
+        span = np.linalg.qr(image).Q
+        image = sum(rows.T @ (rows @ span) for rows in row_blocks())
+    return span @ np.linalg.eigh(span.T @ image).eigenvectors[:, -count:]
