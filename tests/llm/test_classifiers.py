@@ -147,7 +147,8 @@ def test_character_models_are_interpolated_kneser_ney_also_when_pruned(spark):
 def test_foreign_texts_are_rejected_and_those_without_letters_undetermined(spark):
     rows = [(prose(n, 40), "aa") for n in range(300)] + [(prose(n, 40, OTHER_SYLLABLES), "bb") for n in range(300)]
     docs = spark.createDataFrame([*rows, rows[0], (None, "cc"), ("xyz", None), ("", "aa")], "text string, lang string")
-    texts = [prose(900, 90_000), prose(901, 9, OTHER_SYLLABLES), "Съешь же ещё булок " * 5, None, "", "12 + 3 \u0301"]
+    texts = [prose(900, 90_000), prose(901, 9, OTHER_SYLLABLES), "Съешь же ещё булок " * 5]
+    texts += [None, "", "12 + 3 \u0301"]
     found = apply_to(spark, fit_language_identifier(with_clashes(docs)).identify, texts)
     assert [(row.language, row.confidence > 0.9) for row in found[:2]] == [("aa", True), ("bb", True)]
     assert found[2].rejected and found[2].confidence < 0.01 and found[2].language in ("aa", "bb")
