@@ -124,12 +124,16 @@ def metrics_long(evaluation: DataFrame, keys: Sequence[str]) -> DataFrame:
     return evaluation.selectExpr(*quoted(keys), f"stack({len(METRICS)}, {pairs}) AS (metric, metric_value)")
 
 
-def best_models(evaluation: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The best group of ``evaluate`` for recall, F1 and ROC area. Ties go to the lowest first key."""
+def best_models(evaluation: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The best group of ``evaluate`` for recall, F1 and ROC area. Ties go to the lowest first key.
+
+    Groups compete only with those that agree in the further key columns ``within``.
+    """
     contested = "metric IN ('recall', 'f1_score', 'roc_auc') AND metric_value IS NOT NULL"
-    figures = metrics_long(evaluation, keys).where(contested)
+    figures = metrics_long(evaluation, [*within, *keys]).where(contested)
     winner = f"min_by(struct({', '.join(quoted(keys))}, metric_value), struct(-metric_value, {quote(keys[0])}))"
-    return figures.groupBy("metric").agg(F.expr(f"{winner} AS winner")).select("metric", "winner.*")
+    contest = [*quoted(within), "metric"]
+    return figures.groupBy(contest).agg(F.expr(f"{winner} AS winner")).select(*contest, "winner.*")
 
 
 def head_to_head(challengers: DataFrame, baselines: DataFrame, model: str, item: str) -> DataFrame:
