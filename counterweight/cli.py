@@ -21,6 +21,7 @@ from counterweight.plans import (
     preparation,
     profiles,
     study,
+    upload_experiments,
     uploads,
 )
 from counterweight.session import build_session
@@ -30,7 +31,7 @@ from counterweight.synthesis.synthesizer import METHODS
 
 _JOB_MODULES = (
     *(ingest, incremental, uploads, profiles, preparation, columns),
-    *(generation, fidelity, evaluation, experiments, study, streams),
+    *(generation, fidelity, evaluation, experiments, upload_experiments, study, streams),
 )
 
 

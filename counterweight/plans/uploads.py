@@ -7,11 +7,10 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.functions.draws import random_long
 from counterweight.functions.numbers import is_finite
 from counterweight.functions.sql import quote
-from counterweight.functions.text import ALL_MISSING_MARKS, MISSING_MARKS
-from counterweight.layout import DEFAULT_SEED, MINORITY
+from counterweight.functions.text import ALL_MISSING_MARKS
+from counterweight.layout import DEFAULT_SEED
 from counterweight.operators import balance, profile, uploads
 from counterweight.operators.correlation import correlations
 from counterweight.operators.lookups import attach, pin
@@ -19,49 +18,34 @@ from counterweight.operators.ordering import shuffle
 from counterweight.operators.quantiles import STATISTICS, summarize
 from counterweight.operators.reshape import stack
 from counterweight.plans.profiles import AMOUNT_BINS, FEATURE_BINS
+from counterweight.plans.upload_steps import (
+    HAS_FINITE_FEATURES,
+    UPLOADS_PER_WAVE,
+    labelled_lines,
+    synthesize,
+    upload_headers,
+    upload_lines,
+)
 from counterweight.session import run_together
-from counterweight.sources import tables
 from counterweight.sources.outputs import OutputFolder
 from counterweight.sources.scratch import materialize, materialized
 from counterweight.sources.tables import REQUIRED_CSV_COLUMNS
-from counterweight.synthesis.copula import fit_copulas
-from counterweight.synthesis.marginals import fit_marginals
-from counterweight.synthesis.sampling import draw_rows
-from counterweight.synthesis.synthesizer import DEFAULT_EFFORT, DEFAULT_SAMPLE_COUNT, MIN_TRAINING_ROWS
-
-DEFAULT_SETTINGS = {
-    "target_column": "Class",
-    "minority_class": MINORITY,
-    "auto_balance": True,
-    "sample_count": DEFAULT_SAMPLE_COUNT,
-}
+from counterweight.synthesis.synthesizer import DEFAULT_EFFORT, MIN_TRAINING_ROWS
+
 PLOTTED_COLUMNS = ("Amount", "Time", "V1", "V2", "V3", "V4", "V5")
-# The models of this many uploads are fitted, and held in memory, together.
-UPLOADS_PER_WAVE = 64
 _ROWS_PER_FILE = 500_000
 
 
-def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads with their parsed and checked headers, their settings filled in, and the place of the target."""
-    settings = tables.read_table(spark, data_dir, "uploads").fillna(DEFAULT_SETTINGS)
-    checked = uploads.check_headers(uploads.with_headers(settings), REQUIRED_CSV_COLUMNS)
-    return checked.withColumn("target_at", F.expr(uploads.position_of("target_column")))
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "upload_lines", spread=True)
-
-
 def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each file has the required columns, and how many of its lines can be read.
 
     The table ``messages`` tells the sender of each invalid file what is wrong.
     """
-    headers = _headers(spark, data_dir)
+    headers = upload_headers(spark, data_dir)
     out = OutputFolder.for_job(spark, "validate_uploads", output_dir)
     out.write_table("messages", headers.where("NOT is_valid").select("upload_id", "file_name", "message"))
     counts = (
-        uploads.read_lines(_lines(spark, data_dir), headers)
+        uploads.read_lines(upload_lines(spark, data_dir), headers)
         .groupBy("upload_id")
         .agg(
             F.expr("count_if(is_well_formed) AS good_lines"), F.expr("count_if(NOT is_well_formed) AS malformed_lines")
@@ -73,12 +57,12 @@ def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every uploaded file, inferred from all of its cells."""
-    return uploads.infer_schemas(_lines(spark, data_dir), _headers(spark, data_dir))
+    return uploads.infer_schemas(upload_lines(spark, data_dir), upload_headers(spark, data_dir))
 
 
 def select_upload_features(spark: SparkSession, data_dir: str, features: Sequence[str] = PLOTTED_COLUMNS) -> DataFrame:
     """The requested features of every line, in the requested order, skipping those that its file lacks."""
-    return uploads.select_features(_lines(spark, data_dir), _headers(spark, data_dir), features)
+    return uploads.select_features(upload_lines(spark, data_dir), upload_headers(spark, data_dir), features)
 
 
 def load_clean_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,10 +70,10 @@ def load_clean_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Rejected uploads, malformed lines and each upload's column names are stored beside them.
     """
-    headers = _headers(spark, data_dir)
+    headers = upload_headers(spark, data_dir)
     accepted = headers.where("is_valid")
     places = (f"{uploads.position_of(repr(name))} AS {name.lower()}_at" for name in REQUIRED_CSV_COLUMNS)
-    lines = uploads.read_lines(_lines(spark, data_dir), accepted, *places)
+    lines = uploads.read_lines(upload_lines(spark, data_dir), accepted, *places)
     clean = uploads.clean_lines(lines, "time_at", "amount_at", "class_at").selectExpr(
         "line_id",
         "upload_id",
@@ -111,18 +95,6 @@ def load_clean_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     return out.write_table("clean", clean, partition_by="upload_id")
 
 
-def _labelled_lines(lines: DataFrame, headers: DataFrame, marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
-    """The clean lines of the uploads that have their target column: ``label``, ``is_minority`` and ``features``."""
-    parsed = uploads.read_lines(lines, headers.where("target_at > 0"), "target_at", "minority_class")
-    return uploads.clean_lines(parsed, "target_at", "minority_class", marks=marks).selectExpr(
-        "upload_id",
-        "line_id",
-        f"{uploads.label_at('target_at')} AS label",
-        "label = minority_class AS is_minority",
-        f"{uploads.numbers_except('target_at')} AS features",
-    )
-
-
 def profile_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_marks: Sequence[str] = ALL_MISSING_MARKS
 ) -> DataFrame:
@@ -131,9 +103,9 @@ def profile_uploads(
     The tables behind the exploratory charts are written beside them, each for all uploads at once. ``skipped`` lists
     the uploads that lack their target column.
     """
-    headers = _headers(spark, data_dir)
+    headers = upload_headers(spark, data_dir)
     usable = pin(headers.where("target_at > 0"))
-    labelled = _labelled_lines(_lines(spark, data_dir), usable, missing_marks)
+    labelled = labelled_lines(upload_lines(spark, data_dir), usable, missing_marks)
     rows = materialize(
         attach(labelled, usable.select("upload_id", "target_at"), ["upload_id"]).selectExpr(
             *("upload_id", "label", "IF(is_minority, 'minority', 'rest') AS side"),
@@ -206,8 +178,8 @@ def _size_jobs(labelled: DataFrame, headers: DataFrame) -> DataFrame:
 
 def upload_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each upload needs, under its own target column, minority value and balancing mode."""
-    headers = _headers(spark, data_dir)
-    plan = _size_jobs(_labelled_lines(_lines(spark, data_dir), headers), headers)
+    headers = upload_headers(spark, data_dir)
+    plan = _size_jobs(labelled_lines(upload_lines(spark, data_dir), headers), headers)
     return plan.select("upload_id", "has_target", "minority_rows", "other_rows", "rows_to_generate")
 
 
@@ -224,9 +196,9 @@ def rebalance_uploads(
     ``status`` says why nothing was generated where that is so. All uploads of a wave share their Spark passes.
     """
     out = OutputFolder.for_job(spark, "rebalance_uploads", output_dir)
-    headers = _headers(spark, data_dir)
-    labelled = materialize(_labelled_lines(_lines(spark, data_dir), headers))
-    training = labelled.where("is_minority AND forall(features, x -> abs(x) < CAST('inf' AS DOUBLE))")
+    headers = upload_headers(spark, data_dir)
+    labelled = materialize(labelled_lines(upload_lines(spark, data_dir), headers))
+    training = labelled.where(f"is_minority AND {HAS_FINITE_FEATURES}")
     learnable = training.groupBy("upload_id").agg(F.count("*").alias("training_rows"))
     plan = pin(
         _size_jobs(labelled, headers)
@@ -245,7 +217,7 @@ def rebalance_uploads(
     )
     for wave in batched(plan.where("has_target").toLocalIterator(), UPLOADS_PER_WAVE):
         real = labelled.where(F.col("upload_id").isin([upload.upload_id for upload in wave]))
-        drawn = _synthesize(training, [upload for upload in wave if upload.synthetic_rows], effort, seed)
+        drawn = synthesize(training, [upload for upload in wave if upload.synthetic_rows], effort, seed)
         synthetic = attach(drawn, plan.selectExpr("upload_id", "minority_class AS label"), ["upload_id"])
         with materialized(stack({"real": real, "synthetic": synthetic}, "origin"), partition_by="upload_id") as rows:
             run_together(spark, [partial(_export, rows, upload, out, seed) for upload in wave])
@@ -253,18 +225,6 @@ def rebalance_uploads(
     return out.write_table("summary", summary)
 
 
-def _synthesize(minority: DataFrame, wanted: list[Row], effort: int, seed: int) -> DataFrame:
-    """Fit one model per upload and draw its rows, as ``upload_id``, ``line_id`` and ``features``."""
-    sizes = {upload.upload_id: upload.training_rows for upload in wanted}
-    training = minority.where(F.col("upload_id").isin(list(sizes))).selectExpr(
-        "upload_id AS model_id", f"{random_long(seed, 'row', 'line_id')} AS row_seed", "features AS cells"
-    )
-    marginals = fit_marginals(training, {upload.upload_id: len(upload.column_names) - 1 for upload in wanted})
-    models = fit_copulas(training, marginals, sizes, effort, seed)
-    counts = {upload.upload_id: upload.synthetic_rows for upload in wanted}
-    return draw_rows(minority.sparkSession, models, counts, seed).toDF("upload_id", "line_id", "features")
-
-
 def _export(rows: DataFrame, upload: Row, out: OutputFolder, seed: int) -> None:
     """Write one upload's synthetic and shuffled balanced rows under its own header."""
     cells = [f"features[{position}]" for position in range(len(upload.column_names) - 1)]
