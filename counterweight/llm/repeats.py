@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from counterweight.llm.hashing import GOLDEN, LOW_BYTES, octets
 from counterweight.llm.ragged import Ragged, changes, expand, slices
+from counterweight.llm.salting import salted_join
 from counterweight.llm.suffixes import first_occurrences
 from counterweight.llm.tasks import Store, blocks, columns_with, join_side, scratch_tables, struct_of, whole_groups
 from counterweight.sources.scratch import materialize
@@ -55,7 +56,7 @@ def remove_repeats(
     texts = texts.where("doc_id IS NOT NULL").withColumn("start", F.lit(0))
     grams = sorted({max(1, length // 3), length - length // 6, length})
     with scratch_tables() as store:
-        suspects = store(_net_spans(_suspect_windows(texts, length, grams[0]).withColumn("weight", F.lit(1))))
+        suspects = store(_net_spans(_suspect_windows(texts, length, grams[0], store).withColumn("weight", F.lit(1))))
         with_suspects = texts.join(_spans_side(suspects), _DOCUMENT)
         firsts = _first_windows(_shards(with_suspects, length, grams, max_shard_bytes, store), length)
         balance = suspects.selectExpr(*_DOCUMENT, "inline(spans)", "1 AS weight")
@@ -65,7 +66,7 @@ def remove_repeats(
     return joined.select(columns_with(docs, {"removed": removed, "kept": _without(content, removed, whole_characters)}))
 
 
-def _suspect_windows(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def _suspect_windows(texts: DataFrame, length: int, gram: int, store: Store) -> DataFrame:
     """The ranges of window starts whose anchor occurs more than once in the corpus."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,8 @@ def _suspect_windows(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
     counts = texts.select("bytes").mapInArrow(list_anchors, "anchor long").groupBy("anchor").count()
     places = texts.mapInArrow(locate_anchors, "doc_id long, variant int, start int, end int, anchor long")
-    return places.join(counts.where("count > 1").hint("merge"), "anchor", "left_semi").drop("anchor")
+    repeated = store(counts.where("count > 1"))
+    return salted_join(places, repeated, "anchor", [*_DOCUMENT, "start"], "left_semi").drop("anchor")
 
 
 def _shards(texts: DataFrame, length: int, grams: list[int], max_bytes: int, store: Store) -> DataFrame:
