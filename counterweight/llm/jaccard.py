@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.llm.components import connect, with_root
+from counterweight.llm.salting import salted_join
 from counterweight.llm.shingles import shingle_set, shingle_summary
 from counterweight.llm.tasks import Store, join_side, scratch_tables
 from counterweight.sources.scratch import materialize
@@ -67,7 +68,7 @@ class JaccardJoin:
         """
         with scratch_tables() as store:
             index = self._index(docs, store)
-            links = self._verify(self._around_hubs(index.entries), index.sets).select("a", "b")
+            links = self._verify(self._around_hubs(index.entries, store), index.sets).select("a", "b")
             roots = connect(links.unionByName(index.copies), store)
             meetings = self._across_groups(with_root(index.entries, roots, "doc_id", "group"), store)
             roots = connect(self._verify(meetings, index.sets), store, roots)
@@ -143,11 +144,11 @@ class JaccardJoin:
             f"{leading} AS leading",
         )
 
-    def _around_hubs(self, entries: DataFrame) -> DataFrame:
-        """Let each entry ``x`` meet the entry ``y`` of the most typical holder of its shingle."""
+    def _around_hubs(self, entries: DataFrame, store: Store) -> DataFrame:
+        """Let each entry ``x`` meet the entry ``y`` of the most typical holder of its shingle, in bounded lanes."""
         entries = entries.selectExpr("shingle", "struct(typicality, doc_id, size, matches, rest) AS x")
-        hubs = entries.groupBy("shingle").agg(F.max("x").alias("y"))
-        return entries.join(hubs, "shingle")
+        hubs = entries.groupBy("shingle").agg(F.max("x").alias("y"), F.count("*").alias("count"))
+        return salted_join(entries, store(hubs.where("count > 1")), "shingle", ["x.doc_id"]).drop("count")
 
     def _across_groups(self, entries: DataFrame, store: Store) -> DataFrame:
         """Let each leading entry ``x`` meet the entries ``y`` of larger sets in other groups.

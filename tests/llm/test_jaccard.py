@@ -5,10 +5,12 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from counterweight.llm.components import connect
 from counterweight.llm.jaccard import JaccardJoin
 from counterweight.llm.tasks import scratch_tables
+from counterweight.session import temporary_settings
 from tests.llm.corpus import documents, edited, prose, with_clashes
 
 
@@ -73,6 +75,18 @@ def test_a_large_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeyp
     assert sum(meetings) < 25 * len(texts)
 
 
+def test_the_holders_of_one_shingle_meet_their_hub_in_many_tasks(spark):
+    entries = spark.range(60_000).selectExpr(
+        "7L AS shingle", "id AS doc_id", "double(id) AS typicality", "100L AS size", "1 AS matches", "100 AS rest"
+    )
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with temporary_settings(spark, settings), scratch_tables() as store:
+        meetings = JaccardJoin()._around_hubs(entries.hint("merge"), store)
+        tasks = meetings.groupBy(F.spark_partition_id(), "y.doc_id").count().collect()
+    assert {task.doc_id for task in tasks} == {59_999} and sum(task["count"] for task in tasks) == 60_000
+    assert max(task["count"] for task in tasks) < 15_000
+
+
 def test_a_prefix_grows_only_while_that_is_cheap(spark):
     rows = [(0, 100, list(range(100)), [1] * 100), (1, 100, list(range(100)), [1] * 21 + [5000] * 79)]
     sets = spark.createDataFrame(rows, "doc_id long, size long, shared array<long>, others array<long>")
