@@ -60,7 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     with scratch_tables() as store:
         items = store(_windows(_keyed(benchmark.where("item_id IS NOT NULL"), "item_id").distinct(), rule.window))
         found = _windows(_keyed(docs, "doc_id"), rule.window, share(_Sieve(items)))
-        found = found.selectExpr("hash", "id AS doc_id", "variant", "position", "values")
+        # However often a row is repeated, the matches that are judged together come from one copy of its text.
+        found = found.selectExpr("hash", "id AS doc_id", "variant", "position", "values").distinct()
         known = items.selectExpr(
             *("hash", "id AS item_id", "variant AS item_variant"),
             *("position AS item_position", "length", "types", "values AS item_values"),
