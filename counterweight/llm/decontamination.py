@@ -16,12 +16,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterweight.llm.hashing import hash_windows
 from counterweight.llm.ragged import Ragged, bounds_of, changes, expand
-from counterweight.llm.tasks import blocks, columns_with, join_side, scratch_tables, share, whole_groups, whole_text
+from counterweight.llm.salting import salted_join
+from counterweight.llm.tasks import (
+    Store,
+    blocks,
+    columns_with,
+    join_side,
+    scratch_tables,
+    share,
+    whole_groups,
+    whole_text,
+)
 from counterweight.llm.templates import WORD, readings
 from counterweight.sources.scratch import materialize
 
@@ -39,11 +49,15 @@ class LeakRule:
 
     Windows have ``window`` tokens; a shorter item is one window. At least the share ``min_consistency`` of the covered
     slots must agree with a single one-to-one replacement of the item's values.
+
+    By default every part of an item counts. Where items open with a common instruction, set ``stock_phrase_items``:
+    wording that this many items with different templates share is then no part of any, unless an item has no other.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_consistency: float = 0.8
+    stock_phrase_items: int | None = None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -59,6 +73,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     with scratch_tables() as store:
         items = store(_windows(_keyed(benchmark.where("item_id IS NOT NULL"), "item_id").distinct(), rule.window))
+        if rule.stock_phrase_items:
+            items = store(_without_stock_phrases(items, rule.stock_phrase_items, store))
         found = _windows(_keyed(docs, "doc_id"), rule.window, share(_Sieve(items)))
         # However often a row is repeated, the matches that are judged together come from one copy of its text.
         found = found.selectExpr("hash", "id AS doc_id", "variant", "position", "values").distinct()
@@ -152,6 +168,21 @@ def _block_windows(rows: pa.RecordBatch, window: int, sieve: _Sieve | None) -> I
             yield pa.record_batch(columns)
 
 
+def _without_stock_phrases(windows: DataFrame, min_items: int, store: Store) -> DataFrame:
+    """The windows that tell items apart, with the number of tokens that they cover as each item's ``length``."""
+    item = Window.partitionBy("id", "variant")
+    reading = Window.partitionBy("id", "variant", F.expr("hash & 1"))
+    template = F.expr("bit_xor(xxhash64(hash, position) * (hash & 1))").over(item)
+    holders = windows.withColumn("template", template).groupBy("hash")
+    shared = holders.agg(F.count("*").alias("count"), F.count_distinct("template").alias("templates"))
+    marked = salted_join(windows, store(shared.where(F.col("templates") >= min_items)), "hash", ["id"], "left")
+    is_own = F.col("templates").isNull()
+    kept = marked.withColumn("wanted", is_own | ~F.bool_or(is_own).over(reading)).where("wanted")
+    step = F.lead("position").over(reading.orderBy("position")) - F.col("position")
+    covering = kept.withColumn("tokens", F.least(step, F.size("types")))
+    return covering.withColumn("length", F.sum("tokens").over(reading).cast("int")).select(windows.columns)
+
+
 def _judge(matches: pa.RecordBatch, rule: LeakRule) -> pa.RecordBatch:
     """The best passage of each pair of a document and an item, if any is a leak.
 
