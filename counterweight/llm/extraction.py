@@ -22,10 +22,11 @@ from pyspark.sql import Column
 from counterweight.llm.markup import HEADINGS, Block, Element, read_page
 from counterweight.llm.tasks import map_texts
 
-# Tags, ARIA roles and customary words in class names and ids that mark the furniture of a page.
+# Tags, ARIA roles or item properties, and customary words in class names and ids that mark the furniture of a page.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
+    """alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search
+    toolbar""".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
@@ -33,7 +34,13 @@ FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond share
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Such words for its main content.
+# Those that are long enough to be recognised in names that run together, such as "commentlist" or "cookieBar".
+FURNITURE_STEMS = re.compile("advert|breadcrumb|comment(?!ar)|cookie|footer|navigation|newsletter|sidebar|sponsor")
+# Customary headings of the readers' part of a page.
+DISCUSSION_HEADING = re.compile(
+    r"(?:readers?'? )?comments(?: \(\d+\))?:?|\d+ (?:comments?|repl(?:y|ies))|leave a (?:comment|reply)", re.IGNORECASE
+)
+# Customary words in class names and ids for its main content.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Elements that are part of running text, and so are never the container of an article.
 TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -125,19 +132,20 @@ def _smooth(paths: list[_Path]) -> float:
 
 def _paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
     """Each element's path, parents first. A step is a tag with the words of its class and id, and its role."""
-    contents = _contents(elements, blocks)
+    contents, discussions = _contents(elements, blocks), _discussions(blocks)
     path_of = {elements[0]: _Path(None, "body", False, _NOWHERE)}
     known: dict[tuple, _Path] = {}
     for element in elements[1:]:
         parent, tag, attribute = path_of[element.parent], element.tag, element.attributes.get
         # The id of a heading tends to repeat its text, which may hold any word.
-        names = f"{attribute('class', '')} {'' if tag in HEADINGS else attribute('id', '')}"
-        words, role = frozenset(_WORD.findall(_QUALIFIER.sub("", names))), attribute("role") or attribute("itemprop")
+        names = _QUALIFIER.sub("", f"{attribute('class', '')} {'' if tag in HEADINGS else attribute('id', '')}")
+        words, role = frozenset(_WORD.findall(names)), attribute("role") or attribute("itemprop")
         held = contents[element]
         # What holds the headline and most of the text is no furniture, whatever it is called.
         wraps_page = held["headlines"] > 0 and 2 * held["length"] > contents[elements[0]]["length"]
         wraps_page &= tag == "form" or tag not in FURNITURE_TAGS
         marked = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
+        marked = marked or element in discussions or bool(FURNITURE_STEMS.search(names))
         furniture = (parent.furniture and not _is_article_title(tag, parent)) or (marked and not wraps_page)
         landmark = max(parent.landmark, _landmark(tag, role, words, held))
         path = _Path(parent, "header" if tag == "div" and "header" in words else tag, furniture, landmark)
@@ -158,6 +166,19 @@ def _is_article_title(tag: str, parent: _Path) -> bool:
     return tag in HEADINGS and parent.tag == "header" and parent.landmark >= _MAIN and not parent.parent.furniture
 
 
+def _discussions(blocks: list[Block]) -> set[Element]:
+    """The elements whose first text is a heading such as "12 comments"."""
+    found, begun = set(), set()
+    for block in blocks:
+        element = block.element
+        if element.tag in HEADINGS and element.parent not in begun and DISCUSSION_HEADING.fullmatch(block.text):
+            found.add(element.parent)
+        while element and element not in begun:
+            begun.add(element)
+            element = element.parent
+    return found
+
+
 def _contents(elements: list[Element], blocks: list[Block]) -> dict[Element, Counter]:
     """The ``headlines`` inside each element, the ``length`` of its other text, and its full ``paragraphs``."""
     contents = {element: Counter() for element in elements}

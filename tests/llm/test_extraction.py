@@ -30,6 +30,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td class=b><h1>Flood</h1>{FIRST}<br><br>{SECOND}<tr><td class=c>Imprint.</table>",
     "form around all": f"<form><div>{LINKS}</div><div class=x><h1>Flood</h1>{STORY}<button>Send</button></div></form>",
     "split article": f"<article><h1>Flood</h1><div><div><p>{FIRST}</div></div>{LINKS}<section>{SECOND}</section>",
+    "names that run together": f"""<article><div class=cookieBar>We use cookies.</div><h1>Flood</h1>
+        <div class=commentary>{STORY}</div><ol class=commentlist><li>{CHATTER}</ol></article>""",
+    "comments under a heading": f"<main><h1>Flood</h1>{STORY}<section><h2>9 Comments</h2>{CHATTER}</section></main>",
+    "comments as microdata": f"<article><h1>Flood</h1>{STORY}<article itemprop=comment>{CHATTER}</article></article>",
 }
 
 
@@ -46,6 +50,10 @@ def test_short_parts_of_an_article_are_smoothed_into_it():
     assert content_blocks(page) == [FIRST, SECOND, "Then", "one", "two", "Wet", "1", "2"]
 
 
+def test_a_heading_about_comments_does_not_cost_the_text_before_it():
+    assert content_blocks(f"<div>{STORY}<h2>Comments</h2></div>")[:2] == [FIRST, SECOND]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
