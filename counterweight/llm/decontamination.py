@@ -6,7 +6,8 @@ not shuffled for it. The windows that line up form a passage. It is a leak if it
 its slots consistently: the same name or number for the same one, and different ones for different ones.
 
 Null and empty texts match nothing, and nor do items without an id or with fewer than ``MIN_FIXED_WORDS`` words. Rows
-are judged by their own text, so a null or repeated ``doc_id`` makes no difference.
+are judged by their own text, so a null or repeated ``doc_id`` makes no difference. An item with fewer words than that
+outside its slots has no wording to be recognised by, and matches only word for word.
 """
 
 from collections import Counter
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterweight.llm.hashing import hash_windows
+from counterweight.llm.hashing import hash_ranges, hash_windows
 from counterweight.llm.ragged import Ragged, bounds_of, changes, expand
 from counterweight.llm.salting import salted_join
 from counterweight.llm.tasks import (
@@ -32,7 +33,7 @@ from counterweight.llm.tasks import (
     whole_groups,
     whole_text,
 )
-from counterweight.llm.templates import WORD, readings
+from counterweight.llm.templates import WORD, Reading, readings
 from counterweight.sources.scratch import materialize
 
 # A window with fewer words between its placeholders would match any table of numbers or list of names.
@@ -47,8 +48,9 @@ _LEAKS = "doc_id long, variant long, item_id long, coverage double, changed_slot
 class LeakRule:
     """A passage must cover ``min_tokens`` tokens of an item, or all of a shorter one, with matching windows.
 
-    Windows have ``window`` tokens; a shorter item is one window. At least the share ``min_consistency`` of the covered
-    slots must agree with a single one-to-one replacement of the item's values.
+    Windows have ``window`` tokens, or as many more as it takes to hold ``MIN_FIXED_WORDS`` words beside their slots; a
+    shorter item is one window. At least the share ``min_consistency`` of the covered slots must agree with a single
+    one-to-one replacement of the item's values.
 
     By default every part of an item counts. Where items open with a common instruction, set ``stock_phrase_items``:
     wording that this many items with different templates share is then no part of any, unless an item has no other.
@@ -75,7 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         items = store(_windows(_keyed(benchmark.where("item_id IS NOT NULL"), "item_id").distinct(), rule.window))
         if rule.stock_phrase_items:
             items = store(_without_stock_phrases(items, rule.stock_phrase_items, store))
-        found = _windows(_keyed(docs, "doc_id"), rule.window, share(_Sieve(items)))
+        found = _windows(_keyed(docs, "doc_id"), rule.window, share(_Sieve(items, rule.window)))
         # However often a row is repeated, the matches that are judged together come from one copy of its text.
         found = found.selectExpr("hash", "id AS doc_id", "variant", "position", "values").distinct()
         known = items.selectExpr(
@@ -113,10 +115,10 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 
 class _Sieve:
-    """The widths of the benchmark's windows, and a Bloom filter that sets three bits of one word for each hash."""
+    """The widths of the items' windows before widening, and a Bloom filter with three bits of one word per hash."""
 
-    def __init__(self, windows: DataFrame):
-        count, widths = windows.selectExpr("count(*)", "collect_set(size(types))").first()
+    def __init__(self, windows: DataFrame, window: int):
+        count, widths = windows.selectExpr("count(*)", f"collect_set(least(size(types), {window}))").first()
         self.widths = sorted(widths)
         self._words = np.zeros(min(MAX_FILTER_WORDS, 2 << count.bit_length()), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (1, 7, 13))
@@ -146,15 +148,12 @@ def _windows(texts: DataFrame, window: int, sieve: Broadcast | None = None) -> D
 
 def _block_windows(rows: pa.RecordBatch, window: int, sieve: _Sieve | None) -> Iterator[pa.RecordBatch]:
     for number, reading in enumerate(readings(rows["text"])):
-        tokens, fixed_before = reading.tokens, bounds_of(reading.types == WORD)
-        own_widths = np.minimum(tokens.lengths, window)
-        for width in sieve.widths if sieve else np.unique(own_widths[own_widths > 0]).tolist():
+        tokens = reading.tokens
+        for starts, ends, hashes in _spans(reading, window, sieve and sieve.widths):
             # The last bit tells the two readings apart.
-            hashes = (hash_windows(tokens, width).values << 1 | number).view(np.int64)
-            starts = np.flatnonzero(tokens.window_starts(width))
-            wanted = sieve.passing(hashes) if sieve else np.flatnonzero(own_widths[tokens.owners()[starts]] == width)
-            wanted = wanted[fixed_before[starts[wanted] + width] - fixed_before[starts[wanted]] >= MIN_FIXED_WORDS]
-            starts = starts[wanted]
+            hashes = (hashes << 1 | number).view(np.int64)
+            wanted = sieve.passing(hashes) if sieve else slice(None)
+            starts, ends = starts[wanted], ends[wanted]
             owners = np.searchsorted(tokens.bounds, starts, "right") - 1
             columns = {
                 "id": rows["id"].take(owners),
@@ -162,12 +161,44 @@ def _block_windows(rows: pa.RecordBatch, window: int, sieve: _Sieve | None) -> I
                 "hash": hashes[wanted],
                 "position": (starts - tokens.bounds[owners]).astype(np.int32),
                 "length": tokens.lengths[owners].astype(np.int32),
-                "types": tokens.holding(reading.types).spans(starts, starts + width).to_lists(),
-                "values": tokens.holding(reading.values.view(np.int64)).spans(starts, starts + width).to_lists(),
+                "types": tokens.holding(reading.types).spans(starts, ends).to_lists(),
+                "values": tokens.holding(reading.values.view(np.int64)).spans(starts, ends).to_lists(),
             }
             yield pa.record_batch(columns)
 
 
+def _spans(reading: Reading, window: int, widths: list[int] | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """The starts, ends and hashes of the windows of all ``widths``, or else of the one width that suits each text."""
+    tokens, fixed_before = reading.tokens, bounds_of(reading.types == WORD)
+    own_widths = np.minimum(tokens.lengths, window)
+    for width in np.unique(own_widths[own_widths > 0]).tolist() if widths is None else widths:
+        starts, hashes = np.flatnonzero(tokens.window_starts(width)), hash_windows(tokens, width).values
+        if widths is None:
+            suits = own_widths[tokens.owners()[starts]] == width
+            starts, hashes = starts[suits], hashes[suits]
+        ends = starts + width
+        enough = fixed_before[ends] - fixed_before[starts] >= MIN_FIXED_WORDS
+        yield starts[enough], ends[enough], hashes[enough]
+        if width == window and not enough.all():
+            starts, ends = _widened(starts[~enough], ends[~enough], fixed_before, tokens.bounds)
+            yield starts, ends, hash_ranges(tokens.values, starts, ends)
+
+
+def _widened(starts: np.ndarray, ends: np.ndarray, fixed_before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The starts and ends of windows grown to ``MIN_FIXED_WORDS`` words, once to the right and once to the left.
+
+    Where a window stops depends only on the tokens inside it, so an item and its copy in a document are cut alike.
+    """
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    later = np.searchsorted(fixed_before, fixed_before[starts] + MIN_FIXED_WORDS)
+    earlier = np.searchsorted(fixed_before, fixed_before[ends] - MIN_FIXED_WORDS, "right") - 1
+    rightwards = np.stack([starts, later])[:, later <= bounds[rows + 1]]
+    leftwards = np.stack([earlier, ends])[:, earlier >= bounds[rows]]
+    spans = np.hstack([rightwards, leftwards])
+    spans = spans[:, np.lexsort(spans)]
+    return spans[:, changes(*spans)]
+
+
 def _without_stock_phrases(windows: DataFrame, min_items: int, store: Store) -> DataFrame:
     """The windows that tell items apart, with the number of tokens that they cover as each item's ``length``."""
     item = Window.partitionBy("id", "variant")
@@ -178,8 +209,9 @@ def _without_stock_phrases(windows: DataFrame, min_items: int, store: Store) ->
     marked = salted_join(windows, store(shared.where(F.col("templates") >= min_items)), "hash", ["id"], "left")
     is_own = F.col("templates").isNull()
     kept = marked.withColumn("wanted", is_own | ~F.bool_or(is_own).over(reading)).where("wanted")
-    step = F.lead("position").over(reading.orderBy("position")) - F.col("position")
-    covering = kept.withColumn("tokens", F.least(step, F.size("types")))
+    end = F.col("position") + F.size("types")
+    reached = F.max(end).over(reading.orderBy("position", end).rowsBetween(Window.unboundedPreceding, -1))
+    covering = kept.withColumn("tokens", F.greatest(end - F.greatest("position", reached), F.lit(0)))
     return covering.withColumn("length", F.sum("tokens").over(reading).cast("int")).select(windows.columns)
 
 
@@ -194,8 +226,11 @@ def _judge(matches: pa.RecordBatch, rule: LeakRule) -> pa.RecordBatch:
     pairs = np.cumsum(changes(matches["pair"].to_numpy(), matches["variant"].to_numpy()))
     lines = ((2 * pairs + (matches["hash"].to_numpy() & 1)) << 34) + matches["position"].to_numpy() - item_positions
     order = np.lexsort((item_positions, lines))
+    _, line_numbers, line_sizes = np.unique(lines, return_inverse=True, return_counts=True)
     best: dict[int, tuple[float, int, int]] = {}
     for passage in np.split(order, np.flatnonzero(np.diff(lines[order]) > rule.window // 2) + 1):
+        # The windows of an enumeration also match one entry further on, so the shift with most windows goes first.
+        passage = passage[np.argsort(-line_sizes[line_numbers[passage]], kind="stable")]
         row, tokens = passage[0], expand(types.bounds[passage], types.bounds[passage + 1] - types.bounds[passage])
         tokens = tokens[np.unique(places[tokens], return_index=True)[1]]
         if len(tokens) >= min(rule.min_tokens, lengths[row]):

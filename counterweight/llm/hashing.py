@@ -49,6 +49,14 @@ def hash_windows(words: Ragged, width: int, stride: int = 1) -> Ragged:
     return words.holding(mix(hashes)).where(words.window_starts((width - 1) * stride + 1))
 
 
+def hash_ranges(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash ranges of word hashes as ``hash_windows`` does, at a cost that does not depend on their lengths."""
+    powers = np.cumprod(np.full(len(words), GOLDEN))
+    inverses = np.cumprod(np.full(len(words), pow(int(GOLDEN), -1, 1 << 64), np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(words * inverses))
+    return mix((sums[ends] - sums[starts]) * powers[ends - 1])
+
+
 class SortedHashes:
     """A read-only map from distinct 64-bit keys, kept as a sorted array of their one-to-one hashes.
 
