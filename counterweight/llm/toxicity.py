@@ -3,7 +3,8 @@
 A text's features are the hashes of its words, of adjacent pairs, and of pairs that skip a word. Spark deals the
 examples into shards of about equal size, whose number follows the amount of text and not the cluster. Each shard is
 learned with per-coordinate rates, the L1 penalty leaves most weights at exactly zero, and Spark averages the others
-over the shards (Mann et al., 2009).
+over the shards that hold the feature (after Mann et al., 2009). Its examples are counted over all shards beforehand, so
+a rare word is learned wherever they fall. Only a feature of a single example in the whole sample is left out.
 
 A few words among hundreds make a text toxic. To keep the others from explaining the labels by chance, a feature enters
 training scaled by its log-count ratio (Wang and Manning, 2012). The scale is folded into the final weight.
@@ -29,6 +30,8 @@ SHARD_BYTES = 12 << 20
 # Log-count ratios are smoothed as if each feature had this many more examples, in the usual proportion.
 PRIOR_EXAMPLES = 6
 
+_COUNTS = "shard long, bucket long, features array<long>, holders array<int>, toxic array<double>"
+_TOTALS = "shard long, features array<long>, holders array<int>, toxic array<double>, shards array<int>"
 _BIAS = 3
 _SCALES = np.array([*(scale for _, _, scale in FAMILIES), 3.0])
 
@@ -111,9 +114,12 @@ def fit_toxicity_model(
     Should more than ``max_weights`` weights survive the penalty, the largest are kept.
     """
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def count_features(shard: pa.Table) -> pa.Table:
+        return _count_shard(shard, 4 * count)
+
+    def learn(shard: pa.Table, totals: pa.Table) -> pa.Table:
         shard = shard.sort_by([("key", "ascending"), ("label", "ascending")])
-        return _learn_shard(shard["text"].combine_chunks(), shard["label"].to_numpy(), optimizer)
+        return _learn_shard(shard["text"].combine_chunks(), shard["label"].to_numpy(), totals, optimizer)
 
     with scratch_tables() as store:
         texts, _ = labelled_texts(docs, labels, max_examples, store)
@@ -121,8 +127,10 @@ def fit_toxicity_model(
         count = max(1, math.ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
         shards = examples.withColumn("key", F.xxhash64("text")).withColumn("shard", F.pmod("key", count))
         shards = shards.repartition(4 * count, "shard").groupBy("shard")
-        learned = shards.applyInArrow(learn, "feature long, weight double")
-        mixed = learned.groupBy("feature").agg((F.sum("weight") / count).alias("weight"))
+        buckets = shards.applyInArrow(count_features, _COUNTS).repartition(4 * count, "bucket").groupBy("bucket")
+        totals = store(buckets.applyInArrow(_add_counts, _TOTALS)).repartition(4 * count, "shard").groupBy("shard")
+        learned = shards.cogroup(totals).applyInArrow(learn, "feature long, weight double")
+        mixed = learned.groupBy("feature").agg(F.sum("weight").alias("weight"))
         table = mixed.orderBy(F.abs("weight").desc(), "feature").limit(max_weights).toArrow()
     return ToxicityModel(SortedHashes(table["feature"].to_numpy(), table["weight"].to_numpy(), 0.0))
 
@@ -139,26 +147,61 @@ def text_features(texts: pa.Array) -> Ragged:
     return Ragged(hashes.view(np.int64), bounds)
 
 
-def _learn_shard(texts: pa.Array, labels: np.ndarray, optimizer: Ftrl) -> pa.Table:
-    features, examples = _number_features([text_features(texts[block]).distinct() for block in blocks(texts)])
-    holders = np.bincount(examples.values)
-    toxic = np.bincount(examples.values, np.repeat(labels, examples.lengths))
-    usual = (toxic.sum() + 1) / (holders.sum() + 2)
+def _count_shard(shard: pa.Table, buckets: int) -> pa.Table:
+    """How many examples hold each feature and how many of them are toxic, as one row per bucket of features."""
+    texts = shard["text"].combine_chunks()
+    parts = [text_features(texts[block]).distinct() for block in blocks(texts)]
+    encoded = pa.array(np.concatenate([part.values for part in parts])).dictionary_encode()
+    features, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    labels = np.repeat(shard["label"].to_numpy(), np.concatenate([part.lengths for part in parts]))
+    holders, toxic = np.bincount(numbers).astype(np.int32), np.bincount(numbers, labels)
+    rows = _packed("bucket", (features >> 2) % buckets, features=features, holders=holders, toxic=toxic)
+    return rows.add_column(0, "shard", pa.repeat(shard["shard"][0], rows.num_rows))
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    """Per shard, the counts in the whole sample of the bias and of those of its features that several examples hold."""
+    features, holders, toxic = _unpacked(bucket, "features", "holders", "toxic")
+    numbers = np.unique(features.values, return_inverse=True)[1]
+    holders, toxic, shards = (np.bincount(numbers, counts) for counts in (holders.values, toxic.values, None))
+    kept = (holders[numbers] > 1) | (features.values == _BIAS)
+    owners, numbers = bucket["shard"].to_numpy()[features.owners()[kept]], numbers[kept]
+    holders, toxic, shards = holders[numbers].astype(np.int32), toxic[numbers], shards[numbers].astype(np.int32)
+    return _packed("shard", owners, features=features.values[kept], holders=holders, toxic=toxic, shards=shards)
+
+
+def _learn_shard(texts: pa.Array, labels: np.ndarray, totals: pa.Table, optimizer: Ftrl) -> pa.Table:
+    """A shard's share of each weight."""
+    columns = _unpacked(totals, "features", "holders", "toxic", "shards")
+    order = np.argsort(columns[0].values)
+    features, holders, toxic, shards = (column.values[order] for column in columns)
+    examples = _number_features(texts, features)
+    usual = (labels @ examples.lengths + 1) / (len(examples.values) + 2)
     own = (toxic + PRIOR_EXAMPLES * usual) / (holders + PRIOR_EXAMPLES)
     ratios = np.abs(np.log(own / (1 - own) * (1 - usual) / usual))
     scales = _SCALES[features & 3] * np.where(features == _BIAS, 1, ratios)
-    weights = optimizer.train(examples, scales, labels) * scales
+    weights = optimizer.train(examples, scales, labels) * scales / shards
     return pa.table({"feature": features[weights != 0], "weight": weights[weights != 0]})
 
 
-def _number_features(parts: list[Ragged]) -> tuple[np.ndarray, Ragged]:
-    """The bias and the features of more than one example, and each example as positions in that list."""
-    hashes = np.concatenate([part.values for part in parts])
-    hashes.sort()
-    features = np.union1d(hashes[~changes(hashes)], [_BIAS])
+def _number_features(texts: pa.Array, features: np.ndarray) -> Ragged:
+    """Each text as positions in the list of features."""
     numbers = SortedHashes(features, np.arange(len(features), dtype=np.int32), -1)
+    parts = (text_features(texts[block]).distinct() for block in blocks(texts))
     numbered = (part.holding(numbers[part.values]) for part in parts)
-    return features, Ragged.of_lists(pa.concat_arrays(part.where(part.values >= 0).to_lists() for part in numbered))
+    return Ragged.of_lists(pa.concat_arrays(part.where(part.values >= 0).to_lists() for part in numbered))
+
+
+def _packed(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row of lists per key, which Spark shuffles far more cheaply than a row per feature."""
+    order = np.argsort(keys)
+    bounds = np.flatnonzero(np.append(changes(keys[order]), True))
+    lists = {column: Ragged(values[order], bounds).to_lists() for column, values in columns.items()}
+    return pa.table({name: keys[order[bounds[:-1]]], **lists})
+
+
+def _unpacked(rows: pa.Table, *names: str) -> list[Ragged]:
+    return [Ragged.of_lists(rows[name].combine_chunks()) for name in names]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -108,6 +108,16 @@ def test_toxicity_learns_a_skip_gram_across_shards(spark):
     assert toxic > 0.9 and harmless < 0.1 and long == blank[0] == blank[1] and len(model.weights) < 200
 
 
+def test_rare_toxic_words_are_learned_wherever_their_examples_fall(spark):
+    # Made-up insults, each in three of the examples.
+    insults = [f"grub{first}{second}" for first in "abcde" for second in "abcdefgh"]
+    toxic = [f"{prose(n, 12)} {insult}" for n, insult in enumerate(insults * 3)]
+    docs = documents(spark, [*toxic, *(prose(n, 13) for n in range(1000, 2000))])
+    model = fit_toxicity_model(docs, labels_of(spark, [1] * len(toxic) + [0] * 1000), shard_bytes=9000)
+    blank, *scores = apply_to(spark, model.score, ["", *insults])
+    assert min(scores) > blank
+
+
 def test_models_of_empty_tables(spark):
     docs, labels = documents(spark, []), labels_of(spark, [])
     for model in (fit_quality_model(docs, labels), fit_toxicity_model(docs, labels)):
