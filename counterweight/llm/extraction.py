@@ -4,7 +4,7 @@ The paragraphs of an article share one path of tags from the root, and that path
 
 1. Text length and punctuation are summed per path, leaving out the text of links.
 2. Each sum and its ratio per block are fused into one score. Paths that the markup calls page furniture score nothing,
-   and those outside the page's landmarks little.
+   and those in its most specific landmark or right under its headline count more.
 3. Scores are smoothed over the tree of paths, so that headings, lists and short paragraphs take the score of the
    article around them.
 4. The blocks of all paths that come close to the best score are kept.
@@ -46,8 +46,8 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 PUNCTUATION = ".,;:!?…。，、；：！？،؟।"
 
-# What the text of a path is worth: anywhere, in a container that a name or headline hints at, in <main>, in <article>.
-LANDMARK_WEIGHTS = (1, 8, 400, 20_000)
+# How many times more a path counts if the markup points to it. Longer and more punctuated text overrules that.
+MARKUP_PRIOR = 6
 DECAY_PER_LEVEL = 0.2
 MAX_LINK_SHARE = 0.7
 PARAGRAPH_LENGTH = 80
@@ -66,6 +66,7 @@ class _Path:
     tag: str
     furniture: bool
     landmark: int
+    has_lead: bool = False
     blocks: int = 0
     length: int = 0
     linked: int = 0
@@ -105,24 +106,42 @@ def content_blocks(html: str, threshold: float = 0.5) -> list[str]:
             path.length += own
             path.linked += block.linked
             path.punctuation += sum(map(block.text.count, PUNCTUATION)) * own / len(block.text)
+    _mark_leads(blocks, path_of)
     best = _smooth(paths)
     kept = {path for path in paths if path.blocks and path.smoothed >= threshold * best > 0 and not path.is_link_list()}
     return [block.text for block in blocks if path_of[block.element] in kept]
 
 
+def _mark_leads(blocks: list[Block], path_of: dict[Element, _Path]) -> None:
+    """Mark the path of the first full paragraph after each headline, unless it lies outside the headline's landmark."""
+    headline = None
+    for block in blocks:
+        path = path_of[block.element]
+        if path.furniture:
+            continue
+        if path.tag == "h1":
+            headline = path
+        elif headline and path.tag not in HEADINGS and len(block.text) - block.linked >= PARAGRAPH_LENGTH:
+            path.has_lead |= path.landmark >= headline.landmark
+            headline = None
+
+
 def _smooth(paths: list[_Path]) -> float:
     """Spread each score over its container, and with a decay over the containers above. Return the best score.
 
-    Running text and the inside of a landmark pass their scores up whole.
+    Running text and the inside of a landmark pass their scores up whole. If the most specific landmark holds a headline
+    or its lead, the best score is taken there, so that longer text elsewhere may join its story but not displace it.
     """
     scored = [path for path in paths if path.length and not path.is_link_list()]
     deepest = max((path.landmark for path in scored if path.tag not in HEADINGS), default=_NOWHERE)
     for path in scored:
-        path.smoothed = path.fused() * LANDMARK_WEIGHTS[min(path.landmark, deepest)]
+        path.smoothed = path.fused() * (MARKUP_PRIOR if path.landmark >= deepest or path.has_lead else 1)
+    is_headed = any(path.landmark >= deepest and (path.has_lead or path.tag == "h1") for path in scored)
+    rivals = [path for path in scored if path.landmark >= deepest or not is_headed]
+    best, landmark = max(((path.smoothed, min(path.landmark, deepest)) for path in rivals), default=(0.0, _NOWHERE))
     for path in reversed(paths[1:]):
-        whole = path.tag in TEXT_TAGS or path.tag == "section" or path.parent.landmark >= max(deepest, _MAIN)
-        path.parent.smoothed = max(path.parent.smoothed, path.smoothed * (1 if whole else DECAY_PER_LEVEL))
-    best = max(path.smoothed for path in paths)
+        whole = path.tag in TEXT_TAGS or path.tag == "section" or path.parent.landmark >= max(landmark, _MAIN)
+        path.parent.smoothed = max(path.parent.smoothed, min(path.smoothed, best) * (1 if whole else DECAY_PER_LEVEL))
     for path in paths[1:]:
         # A headline usually stands one level above the text that it belongs to.
         inherited = path.parent.smoothed / (DECAY_PER_LEVEL if path.tag == "h1" else 1)

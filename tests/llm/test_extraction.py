@@ -15,6 +15,7 @@ FIRST = "The river rose overnight, and by morning the lower town, its market and
 SECOND = "Nobody was hurt, the mayor said, but the bridge will stay closed until engineers have seen it."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 CHATTER = "<p>Great post, really, I mean it! Thanks, and please, please write more of these, soon.</p>" * 9
+TEASER = "<article><p>Also today: the old bakery on the square opens its doors again after ten years.</p></article>"
 LINKS = "<ul>" + "<li><a href='/'>Another story, worth reading</a>" * 8 + "</ul>"
 
 LAYOUTS = {
@@ -43,6 +44,20 @@ def test_only_the_article_is_kept(layout):
     assert " ".join(content_blocks(page)) == f"Flood {FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize("headline", ["<h1>Flood</h1>", "<h2>Flood</h2>"])
+@pytest.mark.parametrize("container", ["main", "div"])
+def test_a_long_story_outweighs_a_teaser_article(container, headline):
+    paragraph = " ".join([FIRST, SECOND, FIRST, SECOND, FIRST])
+    story = f"<{container}>{headline}{f'<p>{paragraph}</p>' * 10}</{container}>"
+    assert content_blocks(story + TEASER) == content_blocks(TEASER + story) == ["Flood", *[paragraph] * 10]
+
+
+def test_a_short_story_under_its_headline_is_not_displaced():
+    story = f"<h1>Flood</h1>{STORY}"
+    for page in (f"<main>{story}</main>{TEASER}", f"<article>{story}</article><div>{CHATTER * 99}</div>"):
+        assert content_blocks(page)[:3] == ["Flood", FIRST, SECOND]
+
+
 def test_short_parts_of_an_article_are_smoothed_into_it():
     parts = "<h2 id=related-work>Then</h2><ul><li>one<li>two</ul><blockquote><p>Wet</blockquote>"
     parts += "<table><tr><td>1<td>2</table>"
