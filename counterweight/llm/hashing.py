@@ -73,6 +73,11 @@ class SortedHashes:
         prefixes = np.arange(1 << bits, dtype=np.uint64) << self._shift
         self._directory = np.searchsorted(self._hashes, prefixes).astype(np.int32)
 
+    @staticmethod
+    def size_of(keys: int) -> int:
+        """The bytes of a map from so many keys to 64-bit values, with its directory."""
+        return 16 * (keys + 1) + (8 << keys.bit_length())
+
     def __len__(self) -> int:
         return len(self._hashes) - 1
 

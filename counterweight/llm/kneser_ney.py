@@ -4,6 +4,7 @@ Texts are reduced to lower-case letters, with one space for each run of anything
 up to four characters is one 64-bit number, 16 bits per character with the latest last.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from counterweight.functions.arrays import split_by_keys
 from counterweight.llm.hashing import CharacterTable, SortedHashes, is_letter_or_mark
 from counterweight.llm.ragged import Ragged
-from counterweight.llm.tasks import Store, blocks, whole_text
+from counterweight.llm.tasks import MAX_MODEL_BYTES, Store, blocks, whole_text
 
 ORDER = 4
 ALPHABET = 1 << 16
 COUNT_BYTES = 4 << 20
 
+# Room in a broadcast for what is not a table's content: the code of the classes, and each language's array headers.
+_CODE_BYTES, _LANGUAGE_BYTES = 64 << 10, 2 << 10
 _SPACE = ord(" ")
 _SURROGATES = range(0xD800, 0xE000)
 
@@ -63,20 +66,25 @@ class CharacterModel:
         return probability
 
 
-def fit_character_models(texts: DataFrame, languages: list[str], max_grams: int, store: Store) -> list[CharacterModel]:
+def fit_character_models(
+    texts: DataFrame, languages: list[str], max_grams: int | None, store: Store
+) -> list[CharacterModel]:
     """One model for each of ``languages``, from all rows of ``lang`` and ``text``.
 
-    The models hold at most ``max_grams`` grams together. If an order of a language has more than its even share, its
-    rarest grams give their probability to the back-off, so every distribution still sums to one.
+    Every gram is kept, unless the models together are too large to broadcast or exceed ``max_grams``. Then there is a
+    warning, and the rarest grams of the largest tables give their probability to the back-off, so every distribution
+    still sums to one.
     """
     texts = texts.select("lang", whole_text("text").alias("text"))
     counted = texts.mapInArrow(_count, "lang string, gram long, n long")
     longest = store(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    counts = store(_continuation_counts(longest).unionByName(longest.withColumn("order", F.lit(ORDER))))
-    levels = store(_discounts_and_floors(counts, max_grams // (ORDER * len(languages))))
+    counts = _continuation_counts(longest).unionByName(longest.withColumn("order", F.lit(ORDER)))
     # A context has at most one row per symbol of the alphabet.
     context = Window.partitionBy("lang", "order", F.shiftrightunsigned("gram", 16))
-    grams = counts.withColumn("total", F.sum("n").over(context)).join(F.broadcast(levels), ["lang", "order"])
+    is_commonest = F.row_number().over(context.orderBy(F.desc("n"), "gram")) == 1
+    counts = store(counts.withColumns({"total": F.sum("n").over(context), "is_commonest": is_commonest}))
+    max_bytes = MAX_MODEL_BYTES - _CODE_BYTES - _LANGUAGE_BYTES * len(languages)
+    grams = counts.join(F.broadcast(_discounts_and_floors(counts, max_grams, max_bytes)), ["lang", "order"])
     table = grams.where("n >= floor").selectExpr("lang", "order", "gram", "(n - discount) / total AS share").toArrow()
     return [_assemble(table.filter(pc.field("lang") == language).sort_by("gram")) for language in languages]
 
@@ -103,15 +111,27 @@ def _continuation_counts(longest: DataFrame) -> DataFrame:
     return shortened.groupBy("lang", "order", "gram").agg(F.count("*").alias("n"))
 
 
-def _discounts_and_floors(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Per language and order: Ney's estimate of the discount, and the lowest count at which the grams still fit."""
+def _discounts_and_floors(counts: DataFrame, max_grams: int | None, max_bytes: int) -> DataFrame:
+    """Per language and order: Ney's estimate of the discount, and the lowest count at which the grams still fit.
+
+    All tables draw on one budget. They grow by one band of counts at a time, the one that stays smallest first.
+    """
     bands = counts.groupBy("lang", "order", F.expr("int(8 * log2(n))"))
-    bands = bands.agg(F.min("n").alias("n"), F.count("*").alias("grams"))
-    at_least = F.sum("grams").over(Window.partitionBy("lang", "order").orderBy(F.desc("n")))
-    once, twice = (F.sum(F.expr(f"IF(n = {n}, grams, 0)")) + 1 for n in (1, 2))
-    floor = F.min(F.when(F.col("at_least") <= max_grams, F.col("n")))
-    levels = bands.withColumn("at_least", at_least).groupBy("lang", "order")
-    return levels.agg((once / (once + 2 * twice)).alias("discount"), floor.alias("floor"))
+    bands = bands.agg(F.min("n").alias("n"), F.count("*").alias("grams"), F.count_if("is_commonest").alias("contexts"))
+    level = Window.partitionBy("lang", "order")
+    once, twice = (F.sum(F.expr(f"IF(n = {n}, grams, 0)")).over(level) + 1 for n in (1, 2))
+    at_least = (F.sum(name).over(level.orderBy(F.desc("n"))) for name in ("grams", "contexts"))
+    steps = sorted(bands.select(*at_least, "order", "lang", "n", once / (once + 2 * twice)).collect())
+    left, sizes, levels, wanted = np.array([np.inf if max_grams is None else max_grams, max_bytes]), {}, {}, {}
+    for grams, contexts, order, language, floor, discount in steps:
+        key, size = (language, order), np.array([grams, SortedHashes.size_of(grams) + SortedHashes.size_of(contexts)])
+        wanted[key], growth = grams, size - sizes.get(key, 0)
+        if (growth <= left).all():
+            left, sizes[key], levels[key] = left - growth, size, (*key, discount, floor)
+    if dropped := sum(wanted.values()) - sum(grams for grams, _ in sizes.values()):
+        warnings.warn(f"The {dropped} rarest of {sum(wanted.values())} grams do not fit the models.", stacklevel=2)
+    schema = "lang string, order int, discount double, floor long"
+    return counts.sparkSession.createDataFrame(list(levels.values()), schema)
 
 
 def _assemble(table: pa.Table) -> CharacterModel:

@@ -87,12 +87,14 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, max_grams: int = 2_000_000, calibration_size: int = 4000, false_rejections: float = 0.01
+    docs: DataFrame, max_grams: int | None = None, calibration_size: int = 4000, false_rejections: float = 0.01
 ) -> LanguageIdentifier:
     """Learn from all rows that have a ``lang`` and a ``text``.
 
     About ``calibration_size`` distinct texts, and at most a tenth of a language's, are kept out of the counts. They
     calibrate the confidence, and set the rejection so that it hits the share ``false_rejections`` of them.
+
+    The models keep all grams that fit a broadcast. Set ``max_grams`` for smaller ones.
     """
     texts = docs.where("lang IS NOT NULL AND text IS NOT NULL").selectExpr("string(lang) AS lang", "text")
     sizes = texts.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
