@@ -8,12 +8,17 @@ Equal sets are represented once. A text without words, or null, links with nothi
 Rows that share an id are one node, which is linked through each of its texts. Shingles are compared as 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.llm.components import connect, with_root
+from counterweight.llm.ragged import Ragged
+from counterweight.llm.recurrence import sift_records
 from counterweight.llm.salting import salted_join
 from counterweight.llm.shingles import shingle_set, shingle_summary
 from counterweight.llm.tasks import Store, join_side, scratch_tables
@@ -22,6 +27,8 @@ from counterweight.sources.scratch import materialize
 # Verifying this many shingles of a candidate costs about as much as joining one prefix entry.
 SHINGLES_PER_ENTRY = 16
 
+_HOLDER = np.dtype([("key", "u8"), ("doc_id", "i8")])
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -94,9 +101,11 @@ class JaccardJoin:
         To prove that, it is enough to count a share of the hashes somewhat larger than a prefix. A document for which
         the proof fails just stays in the join.
         """
-        counted = shingle_set("text", self.words, share=1.5 * (100 - self.percent) / 100)
-        holders = texts.select("doc_id", F.explode_outer(counted).alias("shingle")).groupBy("shingle")
-        private = holders.agg(F.count("shingle").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+        share = min(1.5 * (100 - self.percent) / 100, 1.0)
+        counted = shingle_set("text", self.words, share).alias("shingles")
+        holders = texts.where("doc_id IS NOT NULL").select("doc_id", counted)
+        expected = share * (members.agg(F.sum("size")).first()[0] or 0)
+        private = sift_records(holders, _list_holders, _HOLDER, expected, shared=False)
         tally = members.selectExpr("doc_id", "size", "size AS shared")
         tally = tally.unionByName(private.selectExpr("doc_id", "-1L AS shared"), allowMissingColumns=True)
         totals = tally.groupBy("doc_id").agg(F.sum("shared").alias("shared"), F.min("size").alias("size"))
@@ -190,6 +199,15 @@ class JaccardJoin:
         return f"{100 + self.percent}L * ({overlap}) >= {self.percent}L * ({total_size})"
 
 
+def _list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        shingles = Ragged.of_lists(batch["shingles"])
+        records = np.empty(len(shingles.values), _HOLDER)
+        records["key"] = shingles.values.view(np.uint64)
+        records["doc_id"] = np.repeat(batch["doc_id"].to_numpy(), shingles.lengths)
+        yield records
+
+
 def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], tile: int, store: Store) -> DataFrame:
     """An equi-join of entries ``x`` and ``y`` in which a frequent key is spread over a grid of bounded tiles."""
     sides = left.select(*keys, F.lit(True).alias("is_x")).unionByName(right.select(*keys, F.lit(False).alias("is_x")))

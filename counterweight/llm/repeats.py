@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from counterweight.llm.hashing import GOLDEN, LOW_BYTES, octets
 from counterweight.llm.ragged import Ragged, changes, expand, slices
-from counterweight.llm.salting import salted_join
+from counterweight.llm.recurrence import sift_records
 from counterweight.llm.suffixes import first_occurrences
 from counterweight.llm.tasks import Store, blocks, columns_with, join_side, scratch_tables, struct_of, whole_groups
 from counterweight.sources.scratch import materialize
@@ -36,6 +36,7 @@ WORK_BYTES = 1 << 17
 
 _DOCUMENT = ["doc_id", "variant"]
 _SPANS = "array<struct<start: int, end: int>>"
+_PLACE = np.dtype([("key", "u8"), ("doc_id", "i8"), ("variant", "i4"), ("start", "i4"), ("end", "i4")])
 
 
 def remove_repeats(
@@ -56,7 +57,7 @@ def remove_repeats(
     texts = texts.where("doc_id IS NOT NULL").withColumn("start", F.lit(0))
     grams = sorted({max(1, length // 3), length - length // 6, length})
     with scratch_tables() as store:
-        suspects = store(_net_spans(_suspect_windows(texts, length, grams[0], store).withColumn("weight", F.lit(1))))
+        suspects = store(_net_spans(_suspect_windows(texts, length, grams[0]).withColumn("weight", F.lit(1))))
         with_suspects = texts.join(_spans_side(suspects), _DOCUMENT)
         firsts = _first_windows(_shards(with_suspects, length, grams, max_shard_bytes, store), length)
         balance = suspects.selectExpr(*_DOCUMENT, "inline(spans)", "1 AS weight")
@@ -66,28 +67,28 @@ def remove_repeats(
     return joined.select(columns_with(docs, {"removed": removed, "kept": _without(content, removed, whole_characters)}))
 
 
-def _suspect_windows(texts: DataFrame, length: int, gram: int, store: Store) -> DataFrame:
+def _suspect_windows(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """The ranges of window starts whose anchor occurs more than once in the corpus."""
+    width = length - gram + 1
 
-    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, text in _text_blocks(batches):
+    def locate_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for rows, text in _text_blocks(batches):
             hashes, anchors = _anchors(text, length, gram)
+            starts, ends = text.holding(anchors).runs()
             # A substring is the anchor of some window if it equals the largest anchor of the windows around it.
-            width = length - gram + 1
             around = _slide(np.maximum, np.concatenate([np.zeros(width - 1, np.uint64), anchors]), width)
-            yield pa.record_batch({"anchor": hashes[hashes == around].view(np.int64)})
-
-    def locate_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, text in _text_blocks(batches):
-            _, anchors = _anchors(text, length, gram)
-            starts, ends = text.holding(anchors).runs()
-            places = _places(rows, text, starts.values, ends)
-            yield places.append_column("anchor", pa.array(anchors[starts.values].view(np.int64)))
-
-    counts = texts.select("bytes").mapInArrow(list_anchors, "anchor long").groupBy("anchor").count()
-    places = texts.mapInArrow(locate_anchors, "doc_id long, variant int, start int, end int, anchor long")
-    repeated = store(counts.where("count > 1"))
-    return salted_join(places, repeated, "anchor", [*_DOCUMENT, "start"], "left_semi").drop("anchor")
+            occurring = np.sort(hashes[hashes == around])
+            # In periodic text one range covers several occurrences of its anchor. An empty range stands for the others.
+            again = np.unique(occurring[1:][occurring[1:] == occurring[:-1]])
+            places, records = _places(rows, text, starts.values, ends), np.zeros(len(ends) + len(again), _PLACE)
+            records["key"] = np.concatenate([anchors[starts.values], again])
+            for name in places.column_names:
+                records[name][: len(ends)] = places[name].to_numpy()
+            yield records
+
+    # The smallest of ``width`` random hashes changes about every (width + 1) / 2 positions.
+    expected = 2 * (texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) / (width + 1)
+    return sift_records(texts, locate_anchors, _PLACE, expected, shared=True).where("start < end")
 
 
 def _shards(texts: DataFrame, length: int, grams: list[int], max_bytes: int, store: Store) -> DataFrame:
