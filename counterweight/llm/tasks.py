@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from counterweight.functions.sql import quote
 from counterweight.llm.ragged import Ragged, changes, slices
 from counterweight.operators.lookups import broadcast_if_fits
-from counterweight.session import temporary_settings
+from counterweight.session import FREE_SHUFFLE_FILES, temporary_settings
 from counterweight.sources.scratch import materialized
 
 BLOCK_BYTES = 1 << 18
 BLOCK_ROWS = 4096
 MAX_MODEL_BYTES = 256 << 20
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -96,7 +94,7 @@ def scratch_tables() -> Iterator[Store]:
     with ExitStack() as tables:
 
         def store(rows: DataFrame) -> DataFrame:
-            with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            with temporary_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
                 return tables.enter_context(materialized(rows))
 
         yield store
