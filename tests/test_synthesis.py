@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 
 from counterweight.operators import lookups
-from counterweight.synthesis import modes, passes
+from counterweight.synthesis import adversarial, modes, passes
 from counterweight.synthesis.normal import normal_cdf
 from counterweight.synthesis.perceptron import Perceptron
 from counterweight.synthesis.synthesizer import METHODS, SynthesisSettings, Synthesizer
@@ -131,6 +131,20 @@ def test_a_tree_of_sums_counts_every_shard(spark, monkeypatch):
     assert {key: vector.tolist() for key, vector in sums.items()} == {0: [50, 2450], 1: [50, 2500]}
 
 
+def test_averages_that_stay_on_the_executors_give_the_same_network(spark, mixed, monkeypatch):
+    relay, fetched, models = passes.Shards.relay, [], []
+    monkeypatch.setattr(passes.Shards, "relay", lambda *given: fetched.append(len(models)) or relay(*given))
+    monkeypatch.setattr(passes, "FAN_IN", 3)
+    monkeypatch.setattr(passes, "MAX_SHARD_ROWS", 200)
+    monkeypatch.setattr(adversarial, "STEPS_BETWEEN_AVERAGES", 1)
+    for epochs_per_job in (adversarial.EPOCHS_PER_JOB, 1):
+        monkeypatch.setattr(adversarial, "EPOCHS_PER_JOB", epochs_per_job)
+        models.append(Synthesizer.fit(mixed.select("id", "limit"), "id", SynthesisSettings("adversarial", 3)).model)
+    assert fetched == [0, 1, 1, 1] and models[0].losses == models[1].losses
+    assert [(loss.epoch, loss.rows_seen) for loss in models[0].losses] == [(1, 1200), (2, 1200), (3, 1200)]
+    np.testing.assert_array_equal(*(model.generator.state for model in models))
+
+
 def test_network_gradients_match_finite_differences():
     rng = np.random.default_rng(12)
     sizes = (4, 6, 5, 1)
