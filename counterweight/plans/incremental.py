incremental_clean_merge: stop rereading merged rows

Symptom: Merging 700,000 transactions read 10.2 million rows.
Evidence: Each day was read at full width and digested twice, then it and its batch were read back to be counted; the finished table was scanned four times.
Fix: Work each thing out once: digests are stored with the pending days, a batch is counted as it is written, and replaced versions are looked up once and broadcast only if they measure small.
Effect: at 1 GB of input CPU 904 -> 596 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.28 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3600 -> 2735 s, shuffle 8.60 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 31.65 -> 29.14 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 915 -> 815 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.28 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,13 +4,13 @@ import datetime
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.sql import quote, quoted
 from counterweight.layout import Layout
 from counterweight.operators.cleaning import drop_missing, row_digest
-from counterweight.operators.lookups import sift
+from counterweight.operators.lookups import pin, sift
 from counterweight.sources import tables
 from counterweight.sources.batches import BatchTable
 from counterweight.sources.outputs import OutputFolder
@@ -43,37 +43,52 @@ class CleanTable:
         )
         return cls(layout, BatchTable(folder, stored.schema))
 
-    def merge(self, day: datetime.date, rows: DataFrame) -> bool:
+    def with_digests(self, rows: DataFrame) -> DataFrame:
+        """Add the digests that a merge reads twice. Rows that are stored with them are not digested again."""
+        if "_digest" in rows.columns:
+            return rows
+        return rows.withColumn("_digest", F.expr(row_digest(rows, self.layout.data_columns)))
+
+    def merge(self, day: datetime.date, rows: DataFrame, arrived: int | None = None) -> bool:
         """Merge the rows whose column ``day`` is that day, unless it has been merged before. Return whether it was new.
 
-        The batch's record counts the rows inserted, updated, and dropped for a missing cell.
+        The batch's record counts the rows inserted, updated, and dropped for a missing cell. A caller that has counted
+        the day's rows already passes their number as ``arrived``.
         """
         batch = day.isoformat()
         if self.versions.is_committed(batch):
             return False
-        arrivals = rows.where(F.col("day") == day)
+        arrivals = self.with_digests(rows.where(F.col("day") == day))
         fresh = drop_missing(arrivals, self.layout.data_columns).selectExpr(
-            *quoted(self.layout.columns),
-            "day AS first_day",
-            "day AS last_day",
-            f"{row_digest(rows, self.layout.data_columns)} AS digest",
-        )
-        changes = self.versions.write(batch, self._new_versions(fresh)).selectExpr(
-            "replaces IS NULL AS is_new", "coalesce(replaces.copies, 0) - copies AS unmerged"
+            *quoted(self.layout.columns), "day AS first_day", "day AS last_day", "_digest AS digest"
         )
-        tally = changes.unionByName(arrivals.selectExpr("1L AS unmerged"), allowMissingColumns=True).selectExpr(
-            "count_if(is_new) AS inserted", "count_if(NOT is_new) AS updated", "coalesce(sum(unmerged), 0) AS dropped"
-        )
-        self.versions.commit(batch, **tally.first().asDict())
+        tally = self._write(batch, self._new_versions(fresh, arrivals.selectExpr("_digest AS digest")))
+        dropped = (arrivals.count() if arrived is None else arrived) - tally["merged"]
+        self.versions.commit(batch, inserted=tally["inserted"], updated=tally["updated"], dropped=dropped)
         if self.versions.is_due_for_compaction():
             self.compact()
         return True
 
-    def _new_versions(self, fresh: DataFrame) -> DataFrame:
-        """Group fresh rows, whose ``copies`` is null, with all stored versions of equal rows."""
+    def _write(self, batch: str, changes: DataFrame) -> dict[str, int]:
+        """Write new versions and count them on the way. In the writing stage, a retried task counts only once."""
+        tally = Observation()
+        counted = changes.observe(
+            tally,
+            F.expr("count_if(replaces IS NULL) AS inserted"),
+            F.expr("count_if(replaces IS NOT NULL) AS updated"),
+            F.expr("coalesce(sum(copies - coalesce(replaces.copies, 0)), 0) AS merged"),
+        )
+        self.versions.write(batch, counted)
+        return tally.get
+
+    def _new_versions(self, fresh: DataFrame, digests: DataFrame) -> DataFrame:
+        """Group fresh rows, whose ``copies`` is null, with all stored versions of equal rows.
+
+        ``digests`` must cover the fresh rows. Those of dropped rows do no harm, and spare reading the data columns.
+        """
         row_id = quote(self.layout.id)
         stored = self.versions.read().select("digest", row_id, "copies", "first_day", "last_day")
-        matches, _ = sift(stored, fresh, ["digest"])
+        matches, _ = sift(stored, digests, ["digest"])
         current_version = f"struct(min(IF(copies IS NULL, NULL, {row_id})) AS id, max(copies) AS copies)"
         return (
             fresh.unionByName(matches, allowMissingColumns=True)
@@ -101,7 +116,9 @@ class CleanTable:
 
     def _current(self) -> DataFrame:
         stored, version = self.versions.read(), [self.layout.id, "copies"]
-        replaced = stored.where("replaces IS NOT NULL").select("replaces.*").toDF(*version)
+        replaced = pin(stored.where("replaces.copies IS NOT NULL").select("replaces.*").toDF(*version))
+        if replaced.isLocal():
+            return stored.join(F.broadcast(replaced), version, "left_anti")
         suspects, untouched = sift(stored, replaced, version)
         return untouched.unionByName(suspects.join(replaced, version, "left_anti"))
 
@@ -116,7 +133,9 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str, output_dir: str
     table = CleanTable.open(OutputFolder.for_job(spark, "incremental_clean_merge", output_dir), rows, TRANSACTIONS)
     merged = [record["batch"] for record in table.versions.records()]
     # Laying the new days out by date reads the source once instead of once per day.
-    with materialized(rows.where(~F.col("day").cast("string").isin(merged)), partition_by="day") as pending:
-        for (day,) in sorted(pending.select("day").distinct().collect()):
-            table.merge(day, pending)
+    # The layout needs this sort anyway; done first, it does not have to carry the digests.
+    by_day = rows.where(~F.col("day").cast("string").isin(merged)).sortWithinPartitions("day")
+    with materialized(table.with_digests(by_day), partition_by="day") as pending:
+        for day, arrived in sorted(pending.groupBy("day").count().collect()):
+            table.merge(day, pending, arrived)
     return table.read()

@@ -52,6 +52,12 @@ def out(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def meter(spark):
+    """Counts the rows that are read from ``metered`` tables."""
+    return spark.sparkContext.accumulator(0)
+
+
 @pytest.fixture
 def many_slices(spark):
     """Keep tiny shuffles in many partitions, as large ones would be."""

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.sources.tables import FEATURES, LABEL
@@ -21,6 +22,17 @@ def frame(spark: SparkSession, **columns) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def metered(rows: DataFrame, meter: Accumulator) -> DataFrame:
+    """The same rows, but every pass over them adds their number to ``meter``."""
+
+    def relay(batches):
+        for batch in batches:
+            meter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Tables are copied in first, because DuckDB concludes from a Parquet file's statistics that it has no NaN."""
     with duckdb.connect() as connection:
