smote_oversample: stop rescanning the real rows

Symptom: Balancing 700,000 transactions read 8.3 million rows.
Evidence: The usable table was scanned nine times. Four scans kept only its 1,223 frauds, and the report counted the real rows twice.
Fix: Reuse what a pass has found: the frauds are stored once for the neighbour search and the edges, and the report adds the new rows to the counts it already has.
Effect: at 1 GB of input CPU 616 -> 464 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 3.79 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1900 -> 1278 s, shuffle 7.73 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 35.45 -> 22.77 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 637 -> 515 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 3.79 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -3,7 +3,7 @@
 The windows here run over one row per class, after the rows have been counted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,15 +71,22 @@ def imbalance(rows: DataFrame, label: str, keys: Sequence[str] = (), *aggregates
     )
 
 
-def class_sizes(rows: DataFrame, label: str) -> dict[str, int | float | None]:
-    """A table's rows, both class sizes, their shares and their ratio, for a job's report."""
-    majority, minority = (f"count_if({quote(label)} = {value})" for value in (MAJORITY, MINORITY))
-    figures = {
+def class_sizes(rows: DataFrame, label: str, added_to: Mapping | None = None) -> dict[str, int | float | None]:
+    """A table's rows, both class sizes, their shares and their ratio, for a job's report.
+
+    Given the ``class_sizes`` of a table that the rows are ``added_to``, it describes both without reading that table.
+    """
+    counts = {
         "rows": "count(*)",
-        "majority_rows": majority,
-        "minority_rows": minority,
-        "majority_share": f"try_divide({majority}, count(*))",
-        "minority_share": f"try_divide({minority}, count(*))",
+        "majority_rows": f"count_if({quote(label)} = {MAJORITY})",
+        "minority_rows": f"count_if({quote(label)} = {MINORITY})",
+    }
+    if added_to:
+        counts = {name: f"({count} + {added_to[name]})" for name, count in counts.items()}
+    total, majority, minority = counts.values()
+    figures = counts | {
+        "majority_share": f"try_divide({majority}, {total})",
+        "minority_share": f"try_divide({minority}, {total})",
         "ratio": f"{majority} / greatest({minority}, 1)",
     }
     return rows.selectExpr(*(f"{figure} AS {name}" for name, figure in figures.items())).first().asDict()

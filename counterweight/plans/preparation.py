@@ -99,7 +99,8 @@ def smote_oversample(
     usable = usable_transactions(spark, data_dir)
     interpolated = smote(usable, TRANSACTIONS, Scaler.fit(usable, FEATURES), seed=seed, search=search)
     balanced = by_origin({"smote": interpolated, "real": usable})
-    sizes = {"before": balance.class_sizes(usable, LABEL), "after": balance.class_sizes(balanced, LABEL)}
+    before = balance.class_sizes(usable, LABEL)
+    sizes = {"before": before, "after": balance.class_sizes(interpolated, LABEL, added_to=before)}
     OutputFolder.for_job(spark, "smote_oversample", output_dir).report("class_sizes", sizes)
     return balanced
 
